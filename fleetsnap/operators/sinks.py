@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,19 +65,20 @@ def replace_partitions(df: DataFrame, path: str, date_col: str = "CALC_DT",
     if stored is None or schema != stored:
         save_schema(spark, path, schema)
     out = conform_to(df, schema)
+    obs = None
+    if clear_dates:
+        # The set of dates this write fills is observed during the write itself
+        # (one entry per date, so it stays small).
+        obs = Observation("written_dates")
+        out = out.observe(obs, F.collect_set(F.col(date_col).cast("string")).alias("dates"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
-    if clear_dates:
-        wanted = sorted({str(d) for d in clear_dates})
-        written = {str(r[0]) for r in
-                   spark.read.schema(schema).parquet(path)
-                   .where(F.col(date_col).isin([as_date(d) for d in wanted]))
-                   .select(date_col).distinct().collect()}
+    if obs is not None:
+        written = set(obs.get.get("dates") or [])
         data_schema = StructType([f for f in schema.fields if f.name != date_col])
-        for d in wanted:
-            if d not in written:
-                (spark.createDataFrame([], data_schema).write.mode("overwrite")
-                 .parquet(f"{path}/{date_col}={d}"))
+        for d in sorted({str(d) for d in clear_dates} - written):
+            (spark.createDataFrame([], data_schema).write.mode("overwrite")
+             .parquet(f"{path}/{date_col}={d}"))
     return schema
 
 
