@@ -22,7 +22,7 @@ def file_name(path: Column) -> Column:
 def folder_date(path: Column) -> Column:
     """The date of the ``yyyy_MM_dd`` folder that holds a file."""
     token = F.regexp_extract(path, r"/([0-9]{4}_[0-9]{2}_[0-9]{2})/[^/]*$", 1)
-    return F.try_to_date(F.when(token != "", token), F.lit("yyyy_MM_dd"))
+    return F.try_to_date(F.when(token != "", token), "yyyy_MM_dd")
 
 
 def feed_name(path: Column) -> Column:
