@@ -113,9 +113,39 @@ def delete_where(spark: SparkSession, path: str, condition: Column | str,
     return len(touched)
 
 
-def append_by_name(df: DataFrame, path: str, schema: StructType) -> None:
+def append_by_name(df: DataFrame, path: str, schema: StructType, partition_col: str | None = None) -> None:
     """Append rows by column name; target columns ``df`` does not name are NULL."""
-    conform_to(df, schema).write.mode("append").parquet(path)
+    w = conform_to(df, schema).write.mode("append")
+    if partition_col:
+        w = w.partitionBy(partition_col)
+    w.parquet(path)
+
+
+def delete_and_insert(spark: SparkSession, path: str, condition: Column | str | None, rows: DataFrame | None,
+                      date_col: str = "CALC_DT") -> None:
+    """Delete rows matching ``condition`` and insert ``rows`` in one partition rewrite.
+
+    Each touched date is rewritten once with its surviving rows plus the new
+    rows, so a failure leaves the old partition in place. Rows where the
+    condition is NULL stay.
+    """
+    from fleetsnap.sources.tables import read_snapshot
+    table = read_snapshot(spark, path)
+    cond = (F.expr(condition) if isinstance(condition, str) else condition) if condition is not None else F.lit(False)
+    hit = F.coalesce(cond, F.lit(False))
+    deleted = {r[0] for r in table.where(hit).select(date_col).distinct().collect()}
+    new_dates = set()
+    if rows is not None:
+        rows = conform_to(rows, table.schema).checkpoint(eager=True)
+        new_dates = {r[0] for r in rows.select(date_col).distinct().collect()}
+    touched = sorted(deleted | new_dates)
+    if not touched:
+        return
+    survivors = table.where(F.col(date_col).isin(touched)).where(~hit)
+    content = survivors if rows is None else survivors.unionByName(rows)
+    # Materialise before overwriting the partitions the survivors are read from.
+    content = content.checkpoint(eager=True)
+    replace_partitions(content, path, date_col, clear_dates=touched, evolve=False)
 
 
 def create_empty(spark: SparkSession, path: str, schema: StructType) -> None:
