@@ -28,11 +28,13 @@ def _next_key_date(rows: DataFrame, key: str, date_col: str) -> DataFrame:
     return kd.withColumn("_NEXT", F.lead(date_col).over(w))
 
 
-def _expand(rows: DataFrame, spans: DataFrame, key: str, date_col: str) -> DataFrame:
+def _expand(rows: DataFrame, spans: DataFrame, key: str, date_col: str, origin_col: str | None = None) -> DataFrame:
     """Join rows to their (key, date, _END) span and emit one row per visible date."""
     j = rows.join(spans, [key, date_col], "left")
     end = F.coalesce(F.col("_END"), F.col(date_col))
     out = j.withColumn("_D", F.explode(F.sequence(F.col(date_col), end)))
+    if origin_col:
+        out = out.withColumn(origin_col, F.col(date_col))
     return out.withColumn(date_col, F.col("_D")).drop("_D", "_END", "_NEXT")
 
 
@@ -51,7 +53,8 @@ def backfill(deliveries: DataFrame, key: str, end_date, date_col: str = "CALC_DT
     return _expand(rows, spans.select(key, date_col, "_END"), key, date_col).select(*deliveries.columns)
 
 
-def carry_forward(deliveries: DataFrame, key: str, date_col: str = "CALC_DT") -> DataFrame:
+def carry_forward(deliveries: DataFrame, key: str, date_col: str = "CALC_DT",
+                  origin_col: str | None = None) -> DataFrame:
     """All daily snapshots of a delta feed by the one-day NOT IN rule.
 
     snapshot(d) = delivery(d) as delivered plus the rows of snapshot(d - 1)
@@ -81,7 +84,8 @@ def carry_forward(deliveries: DataFrame, key: str, date_col: str = "CALC_DT") ->
     spans = spans.join(F.broadcast(dates.select(date_col, "_STOP")), date_col)
     stop = F.least(F.coalesce(F.col("_NEXT"), F.col("_STOP")), F.col("_STOP"))
     spans = spans.select(key, date_col, F.date_sub(stop, 1).alias("_END"))
-    return _expand(deliveries, spans, key, date_col).select(*deliveries.columns)
+    extra = [origin_col] if origin_col else []
+    return _expand(deliveries, spans, key, date_col, origin_col).select(*deliveries.columns, *extra)
 
 
 def as_of(deliveries: DataFrame, key: str, as_of_date, date_col: str = "CALC_DT") -> DataFrame:

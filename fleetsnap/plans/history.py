@@ -174,3 +174,37 @@ SELECT CALC_DT, CLIENTNUMBER, OPEN_AR, CAST(NULL AS BIGINT) AS OPEN_INVOICES, CA
 UNION ALL
 SELECT CALC_DT, CLIENTNUMBER, OPEN_AR, NULL, 'month end', NULL FROM s WHERE CALC_DT = DATE '2025-04-30'
 """
+
+
+def raw_history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and date: delivery and history counts agree, allowing carried rows."""
+    from fleetsnap.plans.landing import (ASSET_VALUES, ASSET_VALUES_LAYOUT, LOG_SCHEMA, _landing,
+                                         feed_files, load_history)
+    from fleetsnap.plans.landing import raw_table_path
+    files, lines = _landing(spark, folder)
+    root = work_dir(spark, "reconcile")
+    status = load_history(files, lines, ASSET_VALUES, ASSET_VALUES_LAYOUT, f"{root}/hist", f"{root}/raw")
+    raw_counts = []
+    for d, s in status.items():
+        n = spark.read.parquet(raw_table_path(f"{root}/raw", ASSET_VALUES, d)).count() if s == "LOADED" else 0
+        raw_counts.append((ASSET_VALUES, d, n))
+    raw_av = spark.createDataFrame(raw_counts, "BASE_NAME string, CALC_DT date, RAW_ROWS bigint")
+    hist_av = (read_snapshot(spark, f"{root}/hist").groupBy("CALC_DT").agg(F.count(F.lit(1)).alias("HIST_ROWS"))
+               .select(F.lit(ASSET_VALUES).alias("BASE_NAME"), "CALC_DT", "HIST_ROWS", F.lit(0).cast("bigint").alias("CARRIED"))
+               if status and any(s == "LOADED" for s in status.values()) else
+               spark.createDataFrame([], "BASE_NAME string, CALC_DT date, HIST_ROWS bigint, CARRIED bigint"))
+    d = read_table(spark, folder, "vehicle_deltas")
+    raw_v = d.groupBy("CALC_DT").agg(F.count(F.lit(1)).alias("RAW_ROWS")).select(
+        F.lit("FLEET_VEHICLE_DATA").alias("BASE_NAME"), "CALC_DT", "RAW_ROWS")
+    snaps = carry_forward(d, VEHICLE_KEY, origin_col="_FROM")
+    hist_v = snaps.groupBy("CALC_DT").agg(F.count(F.lit(1)).alias("HIST_ROWS"),
+                                          F.count_if(F.col("_FROM") != F.col("CALC_DT")).alias("CARRIED")).select(
+        F.lit("FLEET_VEHICLE_DATA").alias("BASE_NAME"), "CALC_DT", "HIST_ROWS", "CARRIED")
+    raw = raw_av.unionByName(raw_v)
+    hist = hist_av.unionByName(hist_v)
+    j = raw.join(hist, ["BASE_NAME", "CALC_DT"], "full_outer")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return j.select("BASE_NAME", "CALC_DT", z("RAW_ROWS").alias("RAW_ROWS"), z("HIST_ROWS").alias("HIST_ROWS"),
+                    z("CARRIED").alias("CARRIED")).withColumn(
+        "STATUS", F.when((F.col("RAW_ROWS") > 0) & (F.col("HIST_ROWS") > 0)
+                         & (F.col("HIST_ROWS") == F.col("RAW_ROWS") + F.col("CARRIED")), "PASS").otherwise("FAIL"))
