@@ -97,4 +97,4 @@ def as_of(deliveries: DataFrame, key: str, as_of_date, date_col: str = "CALC_DT"
     """
     rows = deliveries.where((F.col(date_col) <= as_date(as_of_date)) & F.col(key).isNotNull())
     latest = rows.groupBy(key).agg(F.max(date_col).alias(date_col))
-    return rows.join(latest, [key, date_col], "left_semi")
+    return rows.join(latest, [key, date_col], "left_semi").select(*deliveries.columns)

@@ -84,8 +84,20 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     common = r1.join(r0, cond).groupBy(F.col("r1.CALC_DT").alias("CALC_DT"),
                                        *[F.col(f"r1.{k}").alias(k) for k in key]).agg(
         F.count(F.lit(1)).alias("_common"))
-    both = cur.where("PREV_DT IS NOT NULL").join(prev, ["CALC_DT", "PREV_DT", *key], "full_outer")
-    both = both.join(common, ["CALC_DT", *key], "left")
+    c, p = cur.where("PREV_DT IS NOT NULL").alias("c"), prev.alias("p")
+    cond = (F.col("c.CALC_DT") == F.col("p.CALC_DT"))
+    for k in key:
+        cond = cond & F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}"))
+    both = c.join(p, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"c.{k}"), F.col(f"p.{k}")).alias(k) for k in ["CALC_DT", "PREV_DT"]],
+        # Keys compare null-safely: a NULL part is a value of its own.
+        *[F.when(F.col("c._n").isNotNull(), F.col(f"c.{k}")).otherwise(F.col(f"p.{k}")).alias(k) for k in key],
+        F.col("c._n").alias("_n"), F.col("p._pn").alias("_pn"))
+    m = common.alias("m")
+    cond = F.col("b.CALC_DT") == F.col("m.CALC_DT")
+    for k in key:
+        cond = cond & F.col(f"b.{k}").eqNullSafe(F.col(f"m.{k}"))
+    both = both.alias("b").join(m, cond, "left").select("b.*", "m._common")
     change = (F.when(F.col("_pn").isNull(), "ADDED").when(F.col("_n").isNull(), "REMOVED")
               .when((F.col("_n") != F.col("_pn")) | (F.coalesce(F.col("_common"), F.lit(0)) != F.col("_n")),
                     "CHANGED"))
