@@ -51,19 +51,21 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def replace_partitions(df: DataFrame, path: str, date_col: str = "CALC_DT",
-                       clear_dates=(), evolve: bool = True) -> StructType:
+                       clear_dates=(), evolve: bool = True, schema: StructType | None = None) -> StructType:
     """Replace the dates present in ``df`` in a date-partitioned table.
 
     Other dates are untouched. Dates listed in ``clear_dates`` that ``df`` does
     not fill are cleared by writing an empty partition. With ``evolve`` the
     stored schema is widened by ``df``'s new columns first (an older snapshot
-    then reads them as NULL). Returns the table schema after the write.
+    then reads them as NULL). A known, unchanged ``schema`` can be passed to
+    skip reading the stored one. Returns the table schema after the write.
     """
     spark = df.sparkSession
-    stored = load_schema(spark, path)
-    schema = widen_schema(stored, df.schema) if evolve else (stored or df.schema)
-    if stored is None or schema != stored:
-        save_schema(spark, path, schema)
+    if schema is None or evolve:
+        stored = load_schema(spark, path)
+        schema = widen_schema(stored, df.schema) if evolve else (stored or df.schema)
+        if stored is None or schema != stored:
+            save_schema(spark, path, schema)
     out = conform_to(df, schema)
     obs = None
     if clear_dates:
