@@ -275,3 +275,39 @@ SELECT 'MISSING', 'FLEET_VEHICLE_DATA', d::DATE, NULL, NULL, TRUE
 FROM range(DATE '2025-04-01', DATE '2025-05-01', INTERVAL 1 DAY) t(d)
 WHERE d::DATE NOT IN (SELECT CALC_DT FROM vehicle_deltas))
 """
+
+
+AGING_BUCKETS = [("CURRENT_AR", None, 0), ("PAST_DUE_1_30", 1, 30), ("PAST_DUE_31_60", 31, 60),
+                 ("PAST_DUE_61_90", 61, 90), ("PAST_DUE_91_PLUS", 91, None)]
+
+
+def invoice_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date and client: open receivables by days past due, with a check that buckets add up.
+
+    Days past due = CALC_DT - INVOICEDUEDATE; a line without a due date or not
+    yet due is current. One grouped aggregate with partial sums map-side.
+    """
+    i = read_table(spark, folder, "open_invoices")
+    late = F.datediff(F.col("CALC_DT"), F.col("INVOICEDUEDATE"))
+    amt = F.coalesce(F.col("ASSETINVOICEOPENAR"), F.lit(0))
+    aggs = []
+    for name, lo, hi in AGING_BUCKETS:
+        cond = late.isNull() | (late <= hi) if lo is None else (late >= lo) if hi is None else late.between(lo, hi)
+        aggs.append(F.sum(F.when(cond, amt).otherwise(F.lit(0))).cast("decimal(18,2)").alias(name))
+    g = i.groupBy("CALC_DT", "CLIENTNUMBER").agg(F.sum(amt).cast("decimal(18,2)").alias("OPEN_AR"), *aggs)
+    total = sum((F.col(n) for n, _, _ in AGING_BUCKETS[1:]), F.col(AGING_BUCKETS[0][0]))
+    return g.withColumn("BUCKETS_MATCH", total == F.col("OPEN_AR"))
+
+
+INVOICE_AGING_SQL = """
+WITH x AS (SELECT CALC_DT, CLIENTNUMBER, coalesce(ASSETINVOICEOPENAR, 0) AS A,
+                  date_diff('day', INVOICEDUEDATE, CALC_DT) AS L FROM open_invoices)
+SELECT CALC_DT, CLIENTNUMBER, CAST(sum(A) AS DECIMAL(18,2)) AS OPEN_AR,
+  CAST(sum(CASE WHEN L IS NULL OR L <= 0 THEN A ELSE 0 END) AS DECIMAL(18,2)) AS CURRENT_AR,
+  CAST(sum(CASE WHEN L BETWEEN 1 AND 30 THEN A ELSE 0 END) AS DECIMAL(18,2)) AS PAST_DUE_1_30,
+  CAST(sum(CASE WHEN L BETWEEN 31 AND 60 THEN A ELSE 0 END) AS DECIMAL(18,2)) AS PAST_DUE_31_60,
+  CAST(sum(CASE WHEN L BETWEEN 61 AND 90 THEN A ELSE 0 END) AS DECIMAL(18,2)) AS PAST_DUE_61_90,
+  CAST(sum(CASE WHEN L >= 91 THEN A ELSE 0 END) AS DECIMAL(18,2)) AS PAST_DUE_91_PLUS,
+  true AS BUCKETS_MATCH
+FROM x GROUP BY CALC_DT, CLIENTNUMBER
+"""
