@@ -17,6 +17,7 @@ NUMBER_SHAPE = r"^-?[0-9]*\.?[0-9]*$"
 LEADING_ZERO = r"^-?0[0-9]"
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_PART = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?: 00:00:00)?$"
 
 
 def int_digits(v: Column) -> Column:
@@ -75,16 +76,20 @@ def decimal_parts(t: Column) -> tuple[Column, Column]:
 
 
 def fits(v: Column, t: str) -> Column:
-    """Whether a non-NULL text value can be loaded as type ``t`` without loss."""
+    """Whether a non-NULL text value can be loaded as type ``t`` without loss.
+
+    Each shape is one regular expression, so a wide validation stays a small
+    generated-code expression per column.
+    """
     t = t.lower()
     m = re.fullmatch(r"decimal\((\d+),(\d+)\)", t)
     if m:
         p, s = int(m.group(1)), int(m.group(2))
         if s == 0:
-            return v.rlike(r"^-?[0-9]+$") & (int_digits(v) <= p)
-        return is_number(v) & (int_digits(v) <= p - s) & (frac_digits(v) <= s)
+            return v.rlike(f"^-?[0-9]{{1,{p}}}$")
+        return v.rlike(f"^-?(?=\\.?[0-9])[0-9]{{0,{p - s}}}(\\.[0-9]{{0,{s}}})?$")
     if t == "date":
-        return v.rlike(DATE_SHAPE) & F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd").isNotNull()
+        return F.try_to_date(F.regexp_extract(v, DATE_PART, 1), "yyyy-MM-dd").isNotNull()
     if t in ("timestamp_ntz", "timestamp"):
         return v.rlike(TIMESTAMP_SHAPE) & F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     if t in ("bigint", "int", "smallint", "tinyint"):

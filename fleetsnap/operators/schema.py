@@ -73,13 +73,13 @@ def apply_overrides(types: DataFrame, overrides: DataFrame, schema_name: str = "
     return picked.withColumn("FINAL_TYPE", F.coalesce("OVERRIDE_TYPE", "INFERRED_TYPE"))
 
 
-def text_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
+def text_rows(lines: DataFrame, columns: list[str], heads: DataFrame | None = None) -> DataFrame:
     """Data lines as text columns chosen by header name (case-insensitive).
 
     Empty fields are NULL; a column missing from a file's header is NULL for
     its rows. ``_WELL`` tells whether the line has as many fields as its header.
     """
-    s = split_lines(lines)
+    s = split_lines(lines, heads)
     pick = lambda c: F.get(F.col("FIELDS"), F.array_position(F.col("NAMES"), c.upper()).cast("int") - 1)
     cols = [F.when(pick(c) != "", pick(c)).alias(c) for c in columns]
     return s.select("FILE_PATH", F.col("LINE_NO").cast("int").alias("LINE_NO"),
@@ -95,7 +95,7 @@ def validation(text: DataFrame, layout: list[tuple[str, str]], extra: dict[str,
     aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(~F.col("_WELL")).alias("_malformed")]
     for i, (c, t) in enumerate(layout):
         ok = fits(F.col(c), t)
-        if extra and c in extra:
+        if extra and c in extra and extra[c] != t:
             ok = ok & fits(F.col(c), extra[c])
         aggs.append(F.count_if(F.col(c).isNotNull() & ~ok).alias(f"_bad{i}"))
     r = text.agg(*aggs).first()

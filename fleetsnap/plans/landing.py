@@ -167,18 +167,25 @@ def column_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- raw deliveries and history
 
-def delivery_layout(lines: DataFrame, layout: list[tuple[str, str]], present_only: bool) -> list[tuple[str, str]]:
+def delivery_headers(lines: DataFrame) -> list[tuple[str, list[str]]]:
+    """Each delivery file's header names, read to the driver (one small row per file)."""
+    from fleetsnap.sources.landing import headers
+    return sorted((r.FILE_PATH, list(r.NAMES)) for r in headers(lines).collect())
+
+
+def delivery_layout(heads, layout: list[tuple[str, str]], present_only: bool) -> list[tuple[str, str]]:
     """The layout's columns, optionally only those named by the delivery's headers."""
     if not present_only:
         return layout
-    from fleetsnap.sources.landing import headers
-    names = {n for r in headers(lines).select("NAMES").collect() for n in r[0]}
+    names = {n for _, names in heads for n in names}
     return [(c, t) for c, t in layout if c in names]
 
 
-def typed_delivery(lines: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
+def typed_delivery(lines: DataFrame, layout: list[tuple[str, str]], heads=None) -> DataFrame:
     """Validate then type a delivery's rows; raises :class:`DeliveryError` when it cannot load."""
-    text = text_rows(lines, [c for c, _ in layout])
+    from fleetsnap.sources.landing import header_frame
+    hdf = header_frame(lines.sparkSession, heads) if heads is not None else None
+    text = text_rows(lines, [c for c, _ in layout], hdf)
     check = validation(text, layout)
     if check["malformed"] or check["bad"]:
         raise DeliveryError(f"{check['malformed']} malformed lines; unfit values: {check['bad']}")
@@ -195,8 +202,9 @@ def load_raw(files: DataFrame, lines: DataFrame, base: str, calc_dt, layout, raw
     """Parse one date's files of a feed into a typed delivery table (replacing an older one)."""
     f = feed_files(files, base, calc_dt)
     day_lines = lines_of(lines, f)
-    lay = delivery_layout(day_lines, layout, present_only)
-    df = typed_delivery(day_lines, lay)
+    heads = delivery_headers(day_lines)
+    lay = delivery_layout(heads, layout, present_only)
+    df = typed_delivery(day_lines, lay, heads)
     path = raw_table_path(raw_root, base, calc_dt)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -382,8 +390,10 @@ def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_pat
         try:
             f = feed_files(files, base, d)
             day_lines = lines_of(lines, f)
-            lay = delivery_layout(day_lines, layout, present_only=True)
-            stored = read_snapshot(spark, hist_path).schema if _exists(spark, hist_path) else None
+            heads = delivery_headers(day_lines)
+            lay = delivery_layout(heads, layout, present_only=True)
+            from fleetsnap.sources.tables import load_schema
+            stored = load_schema(spark, hist_path)
             src = spark.createDataFrame([(c, t, i + 1) for i, (c, t) in enumerate(lay)],
                                         "COLUMN_NAME string, SOURCE_TYPE string, POSITION int")
             tgt_rows = [(fl.name, fl.dataType.simpleString()) for fl in (stored.fields if stored else [])
@@ -395,7 +405,7 @@ def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_pat
                 append_by_name(log_rows(run, dt.datetime.combine(d, dt.time(6)), f"{base}_HIST"),
                                log_path, LOG_SCHEMA)
             require_compatible(report)
-            df = typed_delivery(day_lines, lay)
+            df = typed_delivery(day_lines, lay, heads)
             df.write.mode("overwrite").parquet(raw_table_path(raw_root, base, d))
             raw = spark.read.parquet(raw_table_path(raw_root, base, d))
             replace_partitions(raw.withColumn("CALC_DT", as_date(d)).select("CALC_DT", *raw.columns),

@@ -18,6 +18,8 @@ from fleetsnap.sources.tables import as_date
 
 BOM = "﻿"
 SEP = "|"
+# Files whose headers are broadcast to the line splitter at most.
+HEADER_BROADCAST_MAX = 100_000
 
 
 def read_text_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -87,14 +89,25 @@ def headers(lines: DataFrame) -> DataFrame:
             .select("FILE_PATH", header_names(F.col("LINE")).alias("NAMES")))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def header_frame(spark: SparkSession, heads: list[tuple[str, list[str]]]) -> DataFrame:
+    """Headers already read to the driver (one row per file), ready to broadcast."""
+    return F.broadcast(spark.createDataFrame(heads, "FILE_PATH string, NAMES array<string>"))
+
+
+def split_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines with their file's header: ``FILE_PATH, LINE_NO, FIELDS, NAMES``.
 
     Fields split on '|' with no quoting; trailing empty fields are kept.
+    ``heads`` may pass headers already collected for a delivery.
     """
     data = (lines.where(F.col("LINE_NO") > 1)
             .select("FILE_PATH", "LINE_NO", F.split("LINE", r"\|", -1).alias("FIELDS")))
-    return data.join(headers(lines), "FILE_PATH")
+    # One header row per file: broadcast after a size check, so data lines are
+    # never shuffled by file (a single huge file would be one hot key).
+    if heads is None:
+        from fleetsnap.operators.joins import broadcast_if_small
+        heads = broadcast_if_small(headers(lines), HEADER_BROADCAST_MAX)
+    return data.join(heads, "FILE_PATH")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
