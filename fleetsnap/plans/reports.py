@@ -123,24 +123,30 @@ def status_intervals(spark: SparkSession, folder: str) -> DataFrame:
                       (F.col("VALID_TO") == F.lit(last)).alias("IS_CURRENT"))
 
 
-def client_parents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each client's top-level parent per snapshot date, with orphans and cycles flagged."""
-    c = read_table(spark, folder, "fleet_clients").where(F.col("CLIENTID").isNotNull())
+def parents(clients: DataFrame) -> DataFrame:
+    """Each client's top-level parent per snapshot date (smallest parent link per client)."""
+    c = clients.where(F.col("CLIENTID").isNotNull())
     edges = c.groupBy("CALC_DT", "CLIENTID").agg(F.min("PARENTCLIENTID").alias("PARENTCLIENTID"))
     r = top_parents(edges, "CALC_DT", "CLIENTID", "PARENTCLIENTID")
     return r.select("CALC_DT", "CLIENTID", F.col("TOP").alias("TOP_CLIENTID"), "DEPTH", "ORPHAN", "CYCLE")
 
 
-def hierarchy_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """Open receivables rolled up to each top-level parent per date."""
-    tops = client_parents(spark, folder)
+def client_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's top-level parent per snapshot date, with orphans and cycles flagged."""
+    return parents(read_table(spark, folder, "fleet_clients"))
+
+
+def exposure(tops: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Open receivables rolled up to top-level parents per date.
+
+    Invoice amounts are first summed per (date, client) map-side, then routed
+    to the client's top; unknown or cyclic clients go to the NULL top.
+    """
     tops = tops.withColumn("_CK", exact_integer(F.col("CLIENTID")))
-    inv = read_table(spark, folder, "open_invoices")
-    ar = inv.groupBy(F.col("CALC_DT").alias("_D"), F.col("CLIENTNUMBER").cast("decimal(38,0)").alias("_C")).agg(
+    ar = invoices.groupBy(F.col("CALC_DT").alias("_D"), F.col("CLIENTNUMBER").cast("decimal(38,0)").alias("_C")).agg(
         F.sum("ASSETINVOICEOPENAR").alias("_AR"))
     nodes = tops.select(F.col("CALC_DT").alias("_ND"), "_CK", "TOP_CLIENTID", "CYCLE", "CLIENTID")
     j = ar.join(nodes, (ar["_D"] == nodes["_ND"]) & (ar["_C"] == nodes["_CK"]), "left")
-    # Receivables of unknown or cyclic clients go to the NULL top.
     routed = j.select(F.col("_D").alias("CALC_DT"),
                       F.when(F.coalesce(F.col("CYCLE"), F.lit(True)), F.lit(None)).otherwise(F.col("TOP_CLIENTID"))
                       .alias("TOP_CLIENTID"), "_AR")
@@ -155,6 +161,11 @@ def hierarchy_exposure(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("a._AR", _zero()).cast("decimal(18,2)").alias("OPEN_AR"))
 
 
+def hierarchy_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Open receivables rolled up to each top-level parent per date."""
+    return exposure(client_parents(spark, folder), read_table(spark, folder, "open_invoices"))
+
+
 def lender_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot date and lender code: windows in force, the id when exactly one is."""
     assets = read_table(spark, folder, "fleet_assets")
@@ -311,3 +322,16 @@ SELECT CALC_DT, CLIENTNUMBER, CAST(sum(A) AS DECIMAL(18,2)) AS OPEN_AR,
   true AS BUCKETS_MATCH
 FROM x GROUP BY CALC_DT, CLIENTNUMBER
 """
+
+
+STATUS_INTERVALS_SQL = """
+WITH d AS (SELECT CALC_DT, row_number() OVER (ORDER BY CALC_DT) AS I FROM (SELECT DISTINCT CALC_DT FROM fleet_assets)),
+s AS (SELECT a.ASSETNUMBER, a.CLIENTNUMBER, a.CALC_DT, d.I, min(a.VEHICLESTATUS) AS ST
+      FROM fleet_assets a JOIN d USING (CALC_DT) GROUP BY ALL),
+f AS (SELECT *, CASE WHEN lag(I) OVER w = I - 1 AND lag(ST) OVER w IS NOT DISTINCT FROM ST THEN 0 ELSE 1 END AS NEW
+      FROM s WINDOW w AS (PARTITION BY ASSETNUMBER, CLIENTNUMBER ORDER BY I)),
+r AS (SELECT *, sum(NEW) OVER (PARTITION BY ASSETNUMBER, CLIENTNUMBER ORDER BY I) AS RUN FROM f)
+SELECT ASSETNUMBER, CLIENTNUMBER, any_value(ST) AS VEHICLESTATUS, min(CALC_DT) AS VALID_FROM, max(CALC_DT) AS VALID_TO,
+       max(CALC_DT) = (SELECT max(CALC_DT) FROM fleet_assets) AS IS_CURRENT
+FROM r GROUP BY ASSETNUMBER, CLIENTNUMBER, RUN
+"""
