@@ -61,3 +61,16 @@ def read_snapshot(spark: SparkSession, path: str, calc_dt=None,
     if calc_dt is not None:
         df = df.where(F.col(date_col) == as_date(calc_dt))
     return df
+
+
+def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read comma-separated exports and configuration rows into a typed table.
+
+    Fields may be quoted and span lines; columns bind by header name (any case,
+    any order), absent columns are NULL, and values are cast under ANSI rules
+    so a value that does not fit fails the read instead of becoming NULL.
+    """
+    from fleetsnap.operators.sinks import conform_to
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("inferSchema", False).csv(path))
+    return conform_to(raw, schema)

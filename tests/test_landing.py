@@ -48,3 +48,17 @@ def test_probe_and_feed_names(spark):
     r = feed_names(files, reg).where(f"FILE_PATH = '{P1}'").first()
     assert (r.BASE_NAME, r.RAW_TABLE, r.HIST_TABLE, r.REGISTERED) == (
         "FEED_A", "FEED_A_20250429_RAW", "FEED_A_HIST", True)
+
+
+def test_read_seed_quoted_multiline_by_name(spark, scratch):
+    import os
+    from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+    from fleetsnap.sources.tables import read_seed
+    os.makedirs(scratch)
+    # Made-up export rows: a quoted comma, an escaped quote and a line break inside a field.
+    with open(f"{scratch}/seed.csv", "w") as fh:
+        fh.write('amount,Name\n"1,5","A ""quoted"" name"\n.25,"two\nlines"\n')
+    schema = StructType([StructField("NAME", StringType()), StructField("AMOUNT", StringType()),
+                         StructField("MISSING", DecimalType(5, 2))])
+    got = sorted(tuple(r) for r in read_seed(spark, f"{scratch}/seed.csv", schema).collect())
+    assert got == [('A "quoted" name', "1,5", None), ("two\nlines", ".25", None)]
