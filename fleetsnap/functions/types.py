@@ -34,20 +34,50 @@ def is_number(v: Column) -> Column:
     return v.rlike(NUMBER_SHAPE) & v.rlike("[0-9]")
 
 
-def inference_aggs(v: Column) -> list[Column]:
+NUMBER_ONE_PASS = r"^-?(?=[0-9]|\.[0-9])[0-9]*(\.[0-9]*)?$"
+
+
+def value_shapes(v: Column) -> list[Column]:
+    """Per-value shape facts, computed once per value (four pattern tests).
+
+    ``_has``: non-empty; ``_num``: a plain number without a leading zero;
+    ``_int``/``_frac``: digits before/after the point of a number;
+    ``_date``/``_ts``: date or timestamp shape.
+    """
+    num = v.rlike(NUMBER_ONE_PASS)
+    point = F.instr(v, ".")
+    sign = F.when(v.startswith("-"), 1).otherwise(0)
+    return [
+        v.isNotNull().alias("_has"),
+        (num & ~v.rlike(LEADING_ZERO)).alias("_num"),
+        F.when(num, F.when(point > 0, point - 1).otherwise(F.length(v)) - sign).alias("_int"),
+        F.when(num, F.when(point > 0, F.length(v) - point).otherwise(0)).alias("_frac"),
+        v.rlike(DATE_SHAPE).alias("_date"),
+        v.rlike(TIMESTAMP_SHAPE).alias("_ts"),
+    ]
+
+
+def inference_aggs(merge: bool = False) -> list[Column]:
     """Per-column aggregates from which :func:`inferred_type` decides a type.
 
-    All are plain aggregates, so inference over a whole delivery is one
-    grouped aggregation with map-side partial results.
+    Over :func:`value_shapes` columns, or, with ``merge``, over partial
+    results of this same aggregate, so files can be aggregated first and
+    deliveries after. All are plain mergeable aggregates with map-side
+    partial results.
     """
-    nonempty = v.isNotNull()
+    if merge:
+        return [F.sum("_values").alias("_values"), F.bool_and("_num").alias("_num"),
+                F.max("_frac").alias("_frac"), F.max("_int").alias("_int"),
+                F.bool_and("_date").alias("_date"), F.bool_and("_ts").alias("_ts")]
+    col = F.col
+    has = col("_has")
     return [
-        F.count_if(nonempty).alias("_values"),
-        F.coalesce(F.bool_and(F.when(nonempty, is_number(v) & ~v.rlike(LEADING_ZERO))), F.lit(False)).alias("_num"),
-        F.max(F.when(nonempty & is_number(v), frac_digits(v))).alias("_frac"),
-        F.max(F.when(nonempty & is_number(v), int_digits(v))).alias("_int"),
-        F.coalesce(F.bool_and(F.when(nonempty, v.rlike(DATE_SHAPE))), F.lit(False)).alias("_date"),
-        F.coalesce(F.bool_and(F.when(nonempty, v.rlike(TIMESTAMP_SHAPE))), F.lit(False)).alias("_ts"),
+        F.count_if(has).alias("_values"),
+        F.bool_and(F.when(has, col("_num"))).alias("_num"),
+        F.max(F.when(has, col("_frac"))).alias("_frac"),
+        F.max(F.when(has, col("_int"))).alias("_int"),
+        F.bool_and(F.when(has, col("_date"))).alias("_date"),
+        F.bool_and(F.when(has, col("_ts"))).alias("_ts"),
     ]
 
 
@@ -61,10 +91,11 @@ def inferred_type() -> Column:
     s = F.coalesce(F.col("_frac"), F.lit(0))
     p = F.greatest(s + F.coalesce(F.col("_int"), F.lit(0)), s + 1)
     dec = F.format_string("decimal(%d,%d)", p, s)
-    has = F.col("_values") > 0
-    return (F.when(has & F.col("_num") & (p <= 38), dec)
-            .when(has & F.col("_date"), "date")
-            .when(has & F.col("_ts"), "timestamp_ntz")
+    has = F.coalesce(F.col("_values"), F.lit(0)) > 0
+    flag = lambda c: F.coalesce(F.col(c), F.lit(False))
+    return (F.when(has & flag("_num") & (p <= 38), dec)
+            .when(has & flag("_date"), "date")
+            .when(has & flag("_ts"), "timestamp_ntz")
             .otherwise("string"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.types import (compatibility, convert, fits, inference_aggs, inferred_type,
-                                       spark_type, warehouse_type)
+                                       spark_type, value_shapes, warehouse_type)
 from fleetsnap.operators.joins import broadcast_if_small
 from fleetsnap.sources.landing import headers, parse_lines, split_lines, with_feed
 
@@ -33,8 +33,15 @@ def infer_types(lines: DataFrame, group_cols: list[str] | None = None) -> DataFr
     ``["FILE_PATH"]`` to infer per file.
     """
     group_cols = group_cols or ["BASE_NAME", "CALC_DT"]
-    parsed = with_feed(parse_lines(lines)).withColumnRenamed("FOLDER_DT", "CALC_DT")
-    agg = parsed.groupBy(*group_cols, "COLUMN_NAME").agg(*inference_aggs(F.col("VALUE")))
+    # Shapes once per value, partial results per file, then feed names on the
+    # small per-file result and a merge per delivery.
+    parsed = parse_lines(lines).select("FILE_PATH", "COLUMN_NAME", *value_shapes(F.col("VALUE")))
+    per_file = parsed.groupBy("FILE_PATH", "COLUMN_NAME").agg(*inference_aggs())
+    if group_cols == ["FILE_PATH"]:
+        agg = per_file
+    else:
+        agg = (with_feed(per_file).withColumnRenamed("FOLDER_DT", "CALC_DT")
+               .groupBy(*group_cols, "COLUMN_NAME").agg(*inference_aggs(merge=True)))
     types = agg.select(*group_cols, "COLUMN_NAME", inferred_type().alias("DATA_TYPE"))
     if group_cols == ["FILE_PATH"]:
         order = (headers(lines).select("FILE_PATH", F.posexplode("NAMES").alias("_i", "COLUMN_NAME"))

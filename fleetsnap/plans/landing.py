@@ -449,3 +449,35 @@ def past_due(spark: SparkSession, folder: str) -> DataFrame:
         d(F.sum(z(b1))).alias("PAST_DUE_0_60"), d(F.sum(z(b2))).alias("PAST_DUE_61_270"),
         d(F.sum(z(b3))).alias("PAST_DUE_270_PLUS"), d(F.sum(z(tot))).alias("PAST_DUE_ALL"),
         F.count_if(z(b1) + z(b2) + z(b3) != z(tot)).alias("MISMATCHES"))
+
+
+DELIVERY_TYPES_SQL = r"""
+WITH h AS (SELECT FILE_PATH, string_split(upper(regexp_replace(LINE, '^' || chr(65279), '')), '|') AS NAMES
+           FROM landing_lines WHERE LINE_NO = 1),
+d AS (SELECT FILE_PATH, string_split(LINE, '|') AS F FROM landing_lines WHERE LINE_NO > 1),
+v AS (SELECT h.FILE_PATH, h.NAMES[i] AS COLUMN_NAME, nullif(d.F[i], '') AS V
+      FROM d JOIN h USING (FILE_PATH), range(1, len(h.NAMES) + 1) r(i)),
+k AS (SELECT *, upper(regexp_replace(split_part(regexp_extract(FILE_PATH, '[^/]*$'), '.', 1), '_[0-9]{8}$', '')) AS BASE_NAME,
+             strptime(regexp_extract(FILE_PATH, '/([0-9]{4}_[0-9]{2}_[0-9]{2})/[^/]*$', 1), '%Y_%m_%d')::DATE AS CALC_DT
+      FROM v),
+a AS (SELECT BASE_NAME, CALC_DT, COLUMN_NAME, count(V) AS N,
+        bool_and(regexp_full_match(V, '-?[0-9]*\.?[0-9]*') AND regexp_matches(V, '[0-9]')
+                 AND NOT regexp_matches(V, '^-?0[0-9]')) FILTER (WHERE V IS NOT NULL) AS NUM,
+        max(length(regexp_extract(V, '\.([0-9]*)$', 1))) FILTER (WHERE regexp_full_match(V, '-?[0-9]*\.?[0-9]*')) AS S,
+        max(length(regexp_extract(V, '^-?([0-9]*)', 1))) FILTER (WHERE regexp_full_match(V, '-?[0-9]*\.?[0-9]*')) AS I,
+        bool_and(regexp_full_match(V, '[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?')) FILTER (WHERE V IS NOT NULL) AS DT,
+        bool_and(regexp_full_match(V, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')) FILTER (WHERE V IS NOT NULL) AS TS
+      FROM k GROUP BY ALL),
+o AS (SELECT *, upper(regexp_replace(split_part(regexp_extract(FILE_PATH, '[^/]*$'), '.', 1), '_[0-9]{8}$', '')) AS BASE_NAME,
+             strptime(regexp_extract(FILE_PATH, '/([0-9]{4}_[0-9]{2}_[0-9]{2})/[^/]*$', 1), '%Y_%m_%d')::DATE AS CALC_DT
+      FROM (SELECT FILE_PATH, unnest(NAMES) AS COLUMN_NAME, generate_subscripts(NAMES, 1) AS P FROM h)),
+f AS (SELECT BASE_NAME, CALC_DT, COLUMN_NAME, min((FILE_PATH, P)) AS FIRST FROM o GROUP BY ALL),
+p AS (SELECT *, CAST(row_number() OVER (PARTITION BY BASE_NAME, CALC_DT ORDER BY FIRST) AS INT) AS POSITION FROM f)
+SELECT p.BASE_NAME, p.CALC_DT, p.COLUMN_NAME, p.POSITION,
+  CASE WHEN coalesce(N, 0) > 0 AND NUM AND greatest(coalesce(S, 0) + coalesce(I, 0), coalesce(S, 0) + 1) <= 38
+         THEN 'decimal(' || greatest(coalesce(S, 0) + coalesce(I, 0), coalesce(S, 0) + 1) || ',' || coalesce(S, 0) || ')'
+       WHEN coalesce(N, 0) > 0 AND DT THEN 'date'
+       WHEN coalesce(N, 0) > 0 AND TS THEN 'timestamp_ntz'
+       ELSE 'string' END AS DATA_TYPE
+FROM p LEFT JOIN a USING (BASE_NAME, CALC_DT, COLUMN_NAME)
+"""

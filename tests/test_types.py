@@ -1,11 +1,12 @@
 from pyspark.sql import functions as F
 
-from fleetsnap.functions.types import compatibility, fits, inference_aggs, inferred_type, warehouse_type
+from fleetsnap.functions.types import (compatibility, fits, inference_aggs, inferred_type, value_shapes,
+                                       warehouse_type)
 
 
 def infer(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return df.agg(*inference_aggs(F.col("v"))).select(inferred_type()).first()[0]
+    return df.select(*value_shapes(F.col("v"))).agg(*inference_aggs()).select(inferred_type()).first()[0]
 
 
 def test_inference_rules(spark):
@@ -17,6 +18,8 @@ def test_inference_rules(spark):
     assert infer(spark, [None, None]) == "string"
     assert infer(spark, ["N/A", "1.00"]) == "string"
     assert infer(spark, [" "]) == "string"                   # a lone space is a value
+    assert infer(spark, ["-0.5", "10", "5."]) == "decimal(3,1)"
+    assert infer(spark, ["-", "."]) == "string"
 
 
 def test_fits(spark):
