@@ -9,7 +9,7 @@ typed in parallel however many files or lines arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.names import (ascii_upper, feed_name, file_name, folder_date,
@@ -22,22 +22,59 @@ SEP = "|"
 HEADER_BROADCAST_MAX = 100_000
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Listing of every file under ``root`` (zero-byte files included): path, size, modification time.
+
+    File metadata comes from the Hadoop file system API; a missing root gives
+    an empty listing.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    if fs.exists(path):
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            rows.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    df = spark.createDataFrame(rows, "FILE_PATH string, SIZE_BYTES bigint, _MS bigint")
+    return df.select("FILE_PATH", "SIZE_BYTES",
+                     F.timestamp_millis("_MS").cast("timestamp_ntz").alias("MODIFIED_TS"))
+
+
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Text lines of the given files with exact line numbers per file (from 1).
+
+    Files are read split by split in parallel. Each split's lines are
+    numbered by their position inside the split (ids are consecutive within a
+    task), and each split is offset by the line counts of the splits before
+    it in the same file (a small per-split table), so no file is ever read by
+    a single task or shuffled by name.
+    """
+    if not paths:
+        return spark.createDataFrame([], "FILE_PATH string, LINE_NO int, LINE string")
+    raw = (spark.read.text(paths)
+           .select(F.col("_metadata.file_path").alias("FILE_PATH"),
+                   F.col("_metadata.file_block_start").alias("_B"),
+                   F.monotonically_increasing_id().alias("_ID"), F.col("value").alias("LINE"))
+           .checkpoint(eager=True))
+    splits = raw.groupBy("FILE_PATH", "_B").agg(F.count(F.lit(1)).alias("_N"), F.min("_ID").alias("_FIRST"))
+    w = Window.partitionBy("FILE_PATH").orderBy("_B").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_OFF", F.coalesce(F.sum("_N").over(w), F.lit(0)))
+    # One row per split: small next to the lines, and joined on (file, split).
+    j = raw.join(splits.select("FILE_PATH", "_B", "_FIRST", "_OFF"), ["FILE_PATH", "_B"])
+    return j.select("FILE_PATH", (F.col("_OFF") + F.col("_ID") - F.col("_FIRST") + 1).cast("int").alias("LINE_NO"),
+                    "LINE")
+
+
 def read_text_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Listing and lines of real files under ``root`` (``yyyy_MM/yyyy_MM_dd/*``).
 
-    Zero-byte files appear in the listing with no lines. Line numbers follow
-    the order of lines within each file.
+    Zero-byte files appear in the listing with no lines.
     """
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(root).select(F.col("path").alias("FILE_PATH"),
-                                  F.col("length").alias("SIZE_BYTES"),
-                                  F.col("modificationTime").cast("timestamp_ntz").alias("MODIFIED_TS")))
-    text = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .text(root).select(F.col("_metadata.file_path").alias("FILE_PATH"), "value"))
-    lines = (text.select("FILE_PATH", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""),
-                                                          r"\r?\n", -1)).alias("pos", "LINE"))
-             .select("FILE_PATH", (F.col("pos") + 1).cast("int").alias("LINE_NO"), "LINE"))
-    return listing, lines
+    listing = list_files(spark, root)
+    paths = [r[0] for r in listing.where(F.col("SIZE_BYTES") > 0).select("FILE_PATH").collect()]
+    return listing, read_lines(spark, paths)
 
 
 def manifest(files: DataFrame, root: str, calc_dt) -> DataFrame:

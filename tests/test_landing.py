@@ -62,3 +62,20 @@ def test_read_seed_quoted_multiline_by_name(spark, scratch):
                          StructField("MISSING", DecimalType(5, 2))])
     got = sorted(tuple(r) for r in read_seed(spark, f"{scratch}/seed.csv", schema).collect())
     assert got == [('A "quoted" name', "1,5", None), ("two\nlines", ".25", None)]
+
+
+def test_real_files_listing_and_line_numbers(spark, scratch):
+    import os
+    from fleetsnap.sources.landing import read_text_landing
+    day = f"{scratch}/2025_04/2025_04_30"
+    os.makedirs(day)
+    # Made-up delivery files: a BOM header, a lone-space field, an empty file.
+    with open(f"{day}/Feed_A_20250430.txt", "w", encoding="utf-8") as fh:
+        fh.write(BOM + "ID|AMT\n" + "".join(f"{i:04d}| \n" for i in range(1, 2001)))
+    open(f"{day}/Feed_B_20250430.txt", "w").close()
+    files, lines = read_text_landing(spark, scratch)
+    sizes = {os.path.basename(r.FILE_PATH): r.SIZE_BYTES for r in files.collect()}
+    assert sizes["Feed_B_20250430.txt"] == 0 and sizes["Feed_A_20250430.txt"] > 0
+    got = {r.LINE_NO: r.LINE for r in lines.collect()}
+    # The reader drops the byte-order mark; header parsing removes it either way.
+    assert len(got) == 2001 and got[1].lstrip(BOM) == "ID|AMT" and got[2] == "0001| " and got[2001] == "2000| "
