@@ -73,9 +73,15 @@ def test_real_files_listing_and_line_numbers(spark, scratch):
     with open(f"{day}/Feed_A_20250430.txt", "w", encoding="utf-8") as fh:
         fh.write(BOM + "ID|AMT\n" + "".join(f"{i:04d}| \n" for i in range(1, 2001)))
     open(f"{day}/Feed_B_20250430.txt", "w").close()
-    files, lines = read_text_landing(spark, scratch)
+    # Small splits, so one file is read by several tasks.
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        files, lines = read_text_landing(spark, scratch)
+        got = {r.LINE_NO: r.LINE for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     sizes = {os.path.basename(r.FILE_PATH): r.SIZE_BYTES for r in files.collect()}
     assert sizes["Feed_B_20250430.txt"] == 0 and sizes["Feed_A_20250430.txt"] > 0
-    got = {r.LINE_NO: r.LINE for r in lines.collect()}
     # The reader drops the byte-order mark; header parsing removes it either way.
     assert len(got) == 2001 and got[1].lstrip(BOM) == "ID|AMT" and got[2] == "0001| " and got[2001] == "2000| "
