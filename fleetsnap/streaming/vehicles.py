@@ -19,13 +19,18 @@ from fleetsnap.operators.sinks import replace_partitions
 from fleetsnap.sources.tables import path_exists, read_snapshot
 
 
-def rebuild_from(deliveries: DataFrame, key: str, start, end, date_col: str = "CALC_DT") -> DataFrame:
-    """Snapshots for ``start``..``end`` from all deliveries.
+def rebuild_from(deliveries: DataFrame, key: str, start, end, date_col: str = "CALC_DT",
+                 base: DataFrame | None = None) -> DataFrame:
+    """Snapshots for ``start``..``end``.
 
-    Only each key's latest delivery before ``start`` and the deliveries from
+    Only each key's latest state before ``start`` and the deliveries from
     ``start`` on are needed, so a late batch does not replay the whole past.
+    ``base`` is the stored snapshot of the day before ``start`` (each key's
+    latest rows as of that day); without it the state comes from the
+    deliveries themselves.
     """
-    before = as_of(deliveries, key, dt.date.fromisoformat(str(start)) - dt.timedelta(days=1), date_col)
+    day_before = dt.date.fromisoformat(str(start)) - dt.timedelta(days=1)
+    before = base if base is not None else as_of(deliveries, key, day_before, date_col)
     later = deliveries.where(F.col(date_col) >= F.lit(start))
     out = backfill(before.unionByName(later), key, end, date_col)
     return out.where(F.col(date_col) >= F.lit(start))
@@ -44,7 +49,12 @@ def snapshot_batch(store: str, history: str, key: str, end, date_col: str = "CAL
         deliveries = spark.read.parquet(store).drop("BATCH_ID").select(*batch.columns)
         end_d = dt.date.fromisoformat(str(end))
         days = [earliest + dt.timedelta(days=i) for i in range((end_d - earliest).days + 1)]
-        rebuilt = rebuild_from(deliveries, key, earliest, end_d, date_col)
+        base = None
+        if path_exists(spark, history):
+            # The stored snapshot of the previous day already holds every
+            # key's latest rows; only that one partition is read.
+            base = read_snapshot(spark, history, earliest - dt.timedelta(days=1)).select(*batch.columns)
+        rebuilt = rebuild_from(deliveries, key, earliest, end_d, date_col, base)
         replace_partitions(rebuilt.checkpoint(eager=True), history, date_col, clear_dates=days)
 
     return run
