@@ -89,3 +89,27 @@ def overlay(base: DataFrame, overrides: DataFrame, keys: list[str], cols: list[s
     j = base.join(o, keys, "left")
     return j.withColumns({c: F.coalesce(F.col(f"_o_{c}"), F.col(c)) for c in cols}).drop(
         *[f"_o_{c}" for c in cols])
+
+
+def left_join_hot_right(left: DataFrame, right: DataFrame, left_keys: list, right_keys: list) -> DataFrame:
+    """A left equi-join whose right side may hold very hot keys.
+
+    AQE cannot split the non-preserved side of an outer join, so the join is
+    written as an inner join (whose skewed partitions AQE splits) plus the
+    left rows without any match (an anti join against the right's distinct
+    keys). The result equals ``left.join(right, keys, "left")``; right
+    columns are NULL for unmatched rows.
+    """
+    names = [f"_k{i}" for i in range(len(left_keys))]
+    lk = left.withColumns(dict(zip(names, left_keys)))
+    rk = right.withColumns(dict(zip(names, right_keys)))
+    inner = lk.join(rk, names, "inner")
+    complete = F.lit(True)
+    for n in names:
+        complete = complete & F.col(n).isNotNull()
+    # A key with a NULL part never matches an equi-join, so it is dropped here.
+    keys = rk.select(*names).where(complete).distinct()
+    unmatched = lk.join(keys, names, "left_anti")
+    unmatched = unmatched.select(*names, *left.columns,
+                                 *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns])
+    return inner.select(*names, *left.columns, *right.columns).unionByName(unmatched).drop(*names)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsnap.operators.documents import attach_children, nest, pack, pack_without_nulls
-from fleetsnap.operators.joins import broadcast_if_small, effective_join, exact_integer, window_holds
+from fleetsnap.operators.joins import (broadcast_if_small, effective_join, exact_integer, left_join_hot_right,
+                                      window_holds)
 from fleetsnap.operators.sinks import replace_partitions
 from fleetsnap.sources.tables import as_date, as_timestamp, read_snapshot, read_table
 
@@ -62,15 +63,19 @@ def invoice_key(df: DataFrame) -> DataFrame:
 
 
 def mixed_key_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """Assets (zero-padded text keys) left-joined to invoice lines (integer keys)."""
-    assets = invoice_key(read_table(spark, folder, "fleet_assets"))
+    """Assets (zero-padded text keys) left-joined to invoice lines (integer keys).
+
+    Keys compare as exact decimals. Client-level lines (asset number 0) can
+    make one key very hot, so the join is skew-safe (see left_join_hot_right).
+    """
+    assets = read_table(spark, folder, "fleet_assets").select("CALC_DT", "ASSETNUMBER", "CLIENTNUMBER")
     inv = read_table(spark, folder, "open_invoices").select(
-        F.col("CALC_DT").alias("_D"),
-        F.col("ASSETNUMBER").cast("decimal(38,0)").alias("_IAK"),
-        F.col("CLIENTNUMBER").cast("decimal(38,0)").alias("_ICK"),
+        F.col("CALC_DT").alias("_D"), F.col("ASSETNUMBER").alias("_IA"), F.col("CLIENTNUMBER").alias("_IC"),
         "INVOICENUMBER", "ASSETINVOICEOPENAR")
-    j = assets.join(inv, (assets["CALC_DT"] == inv["_D"]) & (assets["_AK"] == inv["_IAK"])
-                    & (assets["_CK"] == inv["_ICK"]), "left")
+    j = left_join_hot_right(
+        assets, inv,
+        [F.col("CALC_DT"), exact_integer(F.col("ASSETNUMBER")), exact_integer(F.col("CLIENTNUMBER"))],
+        [F.col("_D"), F.col("_IA").cast("decimal(38,0)"), F.col("_IC").cast("decimal(38,0)")])
     return j.select("CALC_DT", "ASSETNUMBER", "CLIENTNUMBER", "INVOICENUMBER", "ASSETINVOICEOPENAR")
 
 

@@ -81,3 +81,13 @@ def test_not_in_by_date_only_for_consecutive_days(spark):
     assert (D(2), "b") in got and (D(2), "c") in got and (D(2), "a") not in got
     assert not any(t == D(3) for t, _ in got)
     assert not any(t == D(5) for t, _ in got)
+
+
+def test_left_join_hot_right_equals_left_join(spark):
+    from fleetsnap.operators.joins import left_join_hot_right
+    from pyspark.sql import functions as F
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "n"), (3, "c")], "k int, v string")
+    right = spark.createDataFrame([(1, 10), (1, 11)] + [(2, i) for i in range(50)] + [(None, 0)], "rk int, x int")
+    got = left_join_hot_right(left, right, [F.col("k")], [F.col("rk")])
+    want = left.join(right, left["k"] == right["rk"], "left")
+    assert sorted(map(str, got.select("k", "v", "rk", "x").collect())) == sorted(map(str, want.collect()))
