@@ -11,7 +11,7 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, StringType, S
                                TimestampNTZType)
 
 from fleetsnap.functions.names import file_name, folder_date, landing_folder
-from fleetsnap.functions.types import compatibility, fits, spark_type, warehouse_type
+from fleetsnap.functions.types import compatibility, fits, is_number, spark_type, warehouse_type
 from fleetsnap.operators.schema import (apply_overrides, drift, infer_types, text_rows, typed_rows,
                                         validation)
 from fleetsnap.operators.sinks import append_by_name, create_empty, replace_partitions
@@ -119,7 +119,7 @@ def conformed_rows(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["ASSETID", "FLEETID", "BOOKVALUEAMT", "PURCHASEDATE", "DIPFLAG"]
     t = text_rows(lines_of(lines, f), cols).where("_WELL")
     return t.select("FILE_PATH", "LINE_NO", "ASSETID", "FLEETID",
-                    F.when(fits(F.col("BOOKVALUEAMT"), "decimal(18,2)"), F.col("BOOKVALUEAMT"))
+                    F.when(is_number(F.col("BOOKVALUEAMT")), F.col("BOOKVALUEAMT"))
                     .try_cast("decimal(18,2)").alias("BOOKVALUEAMT"),
                     F.try_to_date(F.substring("PURCHASEDATE", 1, 10), "yyyy-MM-dd").alias("PURCHASEDATE"),
                     "DIPFLAG")
