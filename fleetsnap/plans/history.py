@@ -178,8 +178,7 @@ SELECT CALC_DT, CLIENTNUMBER, OPEN_AR, NULL, 'month end', NULL FROM s WHERE CALC
 
 def raw_history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and date: delivery and history counts agree, allowing carried rows."""
-    from fleetsnap.plans.landing import (ASSET_VALUES, ASSET_VALUES_LAYOUT, LOG_SCHEMA, _landing,
-                                         feed_files, load_history)
+    from fleetsnap.plans.landing import ASSET_VALUES, ASSET_VALUES_LAYOUT, _landing, load_history
     from fleetsnap.plans.landing import raw_table_path
     files, lines = _landing(spark, folder)
     root = work_dir(spark, "reconcile")

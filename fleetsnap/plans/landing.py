@@ -5,12 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, StringType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
-from fleetsnap.functions.names import file_name, folder_date, landing_folder
+from fleetsnap.functions.names import folder_date, landing_folder
 from fleetsnap.functions.types import compatibility, fits, is_number, spark_type, warehouse_type
 from fleetsnap.operators.schema import (apply_overrides, drift, infer_types, text_rows, typed_rows,
                                         validation)
