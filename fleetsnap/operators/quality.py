@@ -58,3 +58,20 @@ def column_catalog(spark: SparkSession, schemas: dict[str, StructType]) -> DataF
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def column_value_checks(parsed: DataFrame, types: dict[str, str], required: list[str], group_cols: list[str]) -> DataFrame:
+    """Per group and column of long-format values (COLUMN_NAME, VALUE): rows, NULLs and unfit values.
+
+    ``types`` gives each column's declared type (others accept any text);
+    REQUIRED_OK is true for a required column without NULLs, NULL for the rest.
+    One grouped aggregate with partial counts map-side.
+    """
+    from fleetsnap.functions.types import fits
+    bad = F.lit(False)
+    for c, t in types.items():
+        bad = F.when(F.col("COLUMN_NAME") == c, ~fits(F.col("VALUE"), t)).otherwise(bad)
+    out = parsed.groupBy(*group_cols, "COLUMN_NAME").agg(
+        F.count(F.lit(1)).alias("ROWS"), F.count_if(F.col("VALUE").isNull()).alias("NULLS"),
+        F.count_if(F.col("VALUE").isNotNull() & bad).alias("BAD"))
+    return out.withColumn("REQUIRED_OK", F.when(F.col("COLUMN_NAME").isin(required), F.col("NULLS") == 0))

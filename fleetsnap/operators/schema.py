@@ -115,16 +115,23 @@ def typed_rows(text: DataFrame, layout: list[tuple[str, str]], keep: list[str] =
     return text.select(*keep, *[convert(F.col(c), t).cast(spark_type(t)).alias(c) for c, t in layout])
 
 
-def drift(source: DataFrame, target: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Compare source columns (COLUMN_NAME, SOURCE_TYPE) with a target schema.
+def drift(source: DataFrame, target: DataFrame, group_cols: list[str], table_cols: list[str] = ()) -> DataFrame:
+    """Compare source columns (COLUMN_NAME, SOURCE_TYPE) with target schemas.
 
-    Each source column is ADD_COLUMN (not in the target, ignoring case),
+    Each source column is ADD_COLUMN (not in its target, ignoring case),
     ERROR (the type would lose data) or INFO. Target-only columns are ignored.
-    ``target`` has COLUMN_NAME and TARGET_TYPE and is small (one schema).
+    ``target`` has COLUMN_NAME and TARGET_TYPE, plus ``table_cols`` naming the
+    table when many tables are compared at once. Targets are schemas (one row
+    per column), so they are broadcast.
     """
-    t = F.broadcast(target.select(F.upper("COLUMN_NAME").alias("_TC"), "TARGET_TYPE"))
-    j = source.join(t, F.upper(source["COLUMN_NAME"]) == t["_TC"], "left")
+    t = F.broadcast(target.select(*[F.col(c).alias(f"_t_{c}") for c in table_cols],
+                                  F.upper("COLUMN_NAME").alias("_TC"), "TARGET_TYPE"))
+    cond = F.upper(source["COLUMN_NAME"]) == t["_TC"]
+    for c in table_cols:
+        cond = cond & (source[c] == t[f"_t_{c}"])
+    j = source.join(t, cond, "left")
     verdict, _ = compatibility(F.col("SOURCE_TYPE"), F.col("TARGET_TYPE"))
     action = (F.when(F.col("_TC").isNull(), "ADD_COLUMN").when(verdict == "ERROR", "ERROR")
               .otherwise("INFO"))
-    return j.select(*group_cols, "COLUMN_NAME", "SOURCE_TYPE", "TARGET_TYPE", action.alias("ACTION"))
+    return j.select(*group_cols, *[c for c in table_cols if c not in group_cols], "COLUMN_NAME", "SOURCE_TYPE",
+                    "TARGET_TYPE", action.alias("ACTION"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from fleetsnap.functions.names import folder_date, landing_folder
 from fleetsnap.functions.types import compatibility, fits, is_number, spark_type, warehouse_type
+from fleetsnap.operators.quality import column_value_checks
 from fleetsnap.operators.schema import (apply_overrides, drift, infer_types, text_rows, typed_rows,
                                         validation)
 from fleetsnap.operators.sinks import append_by_name, create_empty, replace_partitions
@@ -154,14 +155,7 @@ def column_checks(spark: SparkSession, folder: str) -> DataFrame:
     files, lines = _landing(spark, folder)
     f = feed_files(files, ASSET_VALUES)
     p = parse_lines(lines_of(lines, f)).withColumn("CALC_DT", folder_date(F.col("FILE_PATH")))
-    layout = dict(ASSET_VALUES_LAYOUT)
-    bad = F.lit(False)
-    for c, t in layout.items():
-        bad = F.when(F.col("COLUMN_NAME") == c, ~fits(F.col("VALUE"), t)).otherwise(bad)
-    return p.groupBy("CALC_DT", "COLUMN_NAME").agg(
-        F.count(F.lit(1)).alias("ROWS"), F.count_if(F.col("VALUE").isNull()).alias("NULLS"),
-        F.count_if(F.col("VALUE").isNotNull() & bad).alias("BAD")
-    ).withColumn("REQUIRED_OK", F.when(F.col("COLUMN_NAME") == "ASSETID", F.col("NULLS") == 0))
+    return column_value_checks(p, dict(ASSET_VALUES_LAYOUT), ["ASSETID"], ["CALC_DT"])
 
 
 # ---------------------------------------------------------------- raw deliveries and history

@@ -46,3 +46,13 @@ def test_warehouse_spellings(spark):
     assert [r[0] for r in df.select(warehouse_type(F.col("t"))).collect()] == [
         "decimal(18,2)", "decimal(6,0)", "string", "date"]
     assert df.select(warehouse_type(F.col("t"), keep_varchar=True)).collect()[2][0] == "varchar(12)"
+
+
+def test_drift_over_several_tables(spark):
+    from fleetsnap.operators.schema import drift
+    src = spark.createDataFrame([("T1", "a", "decimal(10,2)"), ("T1", "new", "string"), ("T2", "A", "timestamp_ntz")],
+                                "TABLE_NAME string, COLUMN_NAME string, SOURCE_TYPE string")
+    tgt = spark.createDataFrame([("T1", "A", "decimal(18,2)"), ("T2", "a", "date"), ("T2", "only", "string")],
+                                "TABLE_NAME string, COLUMN_NAME string, TARGET_TYPE string")
+    got = {(r.TABLE_NAME, r.COLUMN_NAME): r.ACTION for r in drift(src, tgt, ["TABLE_NAME"], ["TABLE_NAME"]).collect()}
+    assert got == {("T1", "a"): "INFO", ("T1", "new"): "ADD_COLUMN", ("T2", "A"): "ERROR"}
