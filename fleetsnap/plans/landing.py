@@ -387,17 +387,16 @@ def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_pat
             lay = delivery_layout(heads, layout, present_only=True)
             from fleetsnap.sources.tables import load_schema
             stored = load_schema(spark, hist_path)
-            src = spark.createDataFrame([(c, t, i + 1) for i, (c, t) in enumerate(lay)],
-                                        "COLUMN_NAME string, SOURCE_TYPE string, POSITION int")
-            tgt_rows = [(fl.name, fl.dataType.simpleString()) for fl in (stored.fields if stored else [])
-                        if fl.name != "CALC_DT"]
-            tgt = spark.createDataFrame(tgt_rows, "COLUMN_NAME string, TARGET_TYPE string")
-            report = drift(src, tgt, []).join(src.select("COLUMN_NAME", "POSITION"), "COLUMN_NAME")
+            known = {fl.name.upper(): fl.dataType.simpleString() for fl in (stored.fields if stored else [])
+                     if fl.name != "CALC_DT"}
+            report_rows = compare_layout(spark, lay, known)
             if log_path:
-                run = report.withColumn("FILE_PATH", F.lit(f"{base}/{d}"))
-                append_by_name(log_rows(run, dt.datetime.combine(d, dt.time(6)), f"{base}_HIST"),
-                               log_path, LOG_SCHEMA)
-            require_compatible(report)
+                run_ts = dt.datetime.combine(d, dt.time(6))
+                append_by_name(spark.createDataFrame(audit_rows(report_rows, f"{base}/{d}", run_ts, f"{base}_HIST"),
+                                                     LOG_SCHEMA), log_path, LOG_SCHEMA)
+            errors = [c for c, _, _, a in report_rows if a == "ERROR"]
+            if errors:
+                raise SchemaGateError(f"lossy type change in columns: {sorted(errors)}")
             df = typed_delivery(day_lines, lay, heads)
             df.write.mode("overwrite").parquet(raw_table_path(raw_root, base, d))
             raw = spark.read.parquet(raw_table_path(raw_root, base, d))
@@ -409,6 +408,41 @@ def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_pat
     return status
 
 
+def compare_layout(spark: SparkSession, layout: list[tuple[str, str]], known: dict[str, str]) -> list[tuple]:
+    """(column, source type, target type, action) for a delivery layout against a history schema.
+
+    New columns are ADD_COLUMN and unchanged types INFO; only changed types go
+    through the loss-free compatibility rule (one small Spark evaluation).
+    """
+    out, changed = [], []
+    for c, t in layout:
+        target = known.get(c.upper())
+        if target is None:
+            out.append((c, t, None, "ADD_COLUMN"))
+        elif target == t:
+            out.append((c, t, target, "INFO"))
+        else:
+            out.append((c, t, target, None))
+            changed.append((c, t, target))
+    if changed:
+        df = spark.createDataFrame(changed, "COLUMN_NAME string, SOURCE_TYPE string, TARGET_TYPE string")
+        verdict, _ = compatibility(F.col("SOURCE_TYPE"), F.col("TARGET_TYPE"))
+        bad = {r[0] for r in df.where(verdict == "ERROR").select("COLUMN_NAME").collect()}
+        out = [(c, s_, t_, a or ("ERROR" if c in bad else "INFO")) for c, s_, t_, a in out]
+    return out
+
+
+def audit_rows(report: list[tuple], source: str, run_ts, target_table: str, mode: str = "EXECUTE") -> list[tuple]:
+    """Audit log rows of one comparison run: START, one per column in order, SUMMARY."""
+    rows = [(run_ts, 0, source, target_table, "START", None, mode, "STARTED")]
+    for i, (c, _, _, action) in enumerate(report, start=1):
+        rows.append((run_ts, i, source, target_table, action, c, mode, "ERROR" if action == "ERROR" else "SUCCESS"))
+    failed = any(a == "ERROR" for *_, a in report)
+    rows.append((run_ts, len(report) + 1, source, target_table, "SUMMARY", None, mode,
+                 "ERROR" if failed else "SUCCESS"))
+    return rows
+
+
 def _exists(spark, path):
     from fleetsnap.sources.tables import path_exists
     return path_exists(spark, path)

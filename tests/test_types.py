@@ -56,3 +56,15 @@ def test_drift_over_several_tables(spark):
                                 "TABLE_NAME string, COLUMN_NAME string, TARGET_TYPE string")
     got = {(r.TABLE_NAME, r.COLUMN_NAME): r.ACTION for r in drift(src, tgt, ["TABLE_NAME"], ["TABLE_NAME"]).collect()}
     assert got == {("T1", "a"): "INFO", ("T1", "new"): "ADD_COLUMN", ("T2", "A"): "ERROR"}
+
+
+def test_compare_layout_and_audit_rows(spark):
+    import datetime as dt
+    from fleetsnap.plans.landing import audit_rows, compare_layout
+    report = compare_layout(spark, [("ID", "string"), ("AMT", "decimal(18,3)"), ("NEW", "date"), ("D", "date")],
+                            {"ID": "string", "AMT": "decimal(18,2)", "D": "timestamp_ntz"})
+    assert [a for *_, a in report] == ["INFO", "ERROR", "ADD_COLUMN", "INFO"]
+    rows = audit_rows(report, "f", dt.datetime(2025, 4, 30, 6), "T_HIST")
+    assert [(r[1], r[4], r[7]) for r in rows] == [(0, "START", "STARTED"), (1, "INFO", "SUCCESS"),
+                                                  (2, "ERROR", "ERROR"), (3, "ADD_COLUMN", "SUCCESS"),
+                                                  (4, "INFO", "SUCCESS"), (5, "SUMMARY", "ERROR")]
