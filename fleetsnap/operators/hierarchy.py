@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsnap.session import materialize
+
 
 def top_parents(edges: DataFrame, group_col: str, node_col: str, parent_col: str) -> DataFrame:
     """Resolve each node's top-level ancestor within its group.
@@ -40,7 +42,7 @@ def top_parents(edges: DataFrame, group_col: str, node_col: str, parent_col: str
         F.col(group_col).alias("_g"), F.col(node_col).alias("_n"), F.col("_orphan").alias("_top_orphan"))
     largest = nodes.groupBy(group_col).count().agg(F.max("count")).first()[0] or 1
     rounds = max(1, math.ceil(math.log2(largest + 1)) + 1)
-    state = state.checkpoint(eager=True)
+    state = materialize(state)
     for _ in range(rounds):
         if state.where(~F.col("_done")).limit(1).count() == 0:
             break
@@ -49,12 +51,12 @@ def top_parents(edges: DataFrame, group_col: str, node_col: str, parent_col: str
                            F.col("_done").alias("_done2"))
         j = state.join(nxt, (state[group_col] == nxt["_g"]) & (state["_ptr"] == nxt["_n"]), "left")
         move = ~F.col("_done")
-        state = j.select(
+        state = materialize(j.select(
             group_col, node_col,
             F.when(move, F.col("_ptr2")).otherwise(F.col("_ptr")).alias("_ptr"),
             F.when(move, F.col("_hops") + F.col("_hops2")).otherwise(F.col("_hops")).alias("_hops"),
             F.when(move, F.col("_done2")).otherwise(F.col("_done")).alias("_done"),
-            "_orphan").checkpoint(eager=True)
+            "_orphan"))
     out = state.join(stop_info, (state[group_col] == stop_info["_g"]) & (state["_ptr"] == stop_info["_n"]), "left")
     cycle = ~F.col("_done")
     return out.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsnap.sources.tables import as_date, load_schema
+from fleetsnap.session import materialize
 
 
 def save_schema(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -110,7 +111,7 @@ def delete_where(spark: SparkSession, path: str, condition: Column | str,
     survivors = table.where(F.col(date_col).isin(touched)).where(~hit)
     # Materialise the survivors in the shared checkpoint folder before
     # overwriting the files they are read from.
-    survivors = survivors.checkpoint(eager=True)
+    survivors = materialize(survivors)
     replace_partitions(survivors, path, date_col, clear_dates=touched, evolve=False)
     return len(touched)
 
@@ -138,7 +139,7 @@ def delete_and_insert(spark: SparkSession, path: str, condition: Column | str |
     deleted = {r[0] for r in table.where(hit).select(date_col).distinct().collect()}
     new_dates = set()
     if rows is not None:
-        rows = conform_to(rows, table.schema).checkpoint(eager=True)
+        rows = materialize(conform_to(rows, table.schema))
         new_dates = {r[0] for r in rows.select(date_col).distinct().collect()}
     touched = sorted(deleted | new_dates)
     if not touched:
@@ -146,7 +147,7 @@ def delete_and_insert(spark: SparkSession, path: str, condition: Column | str |
     survivors = table.where(F.col(date_col).isin(touched)).where(~hit)
     content = survivors if rows is None else survivors.unionByName(rows)
     # Materialise before overwriting the partitions the survivors are read from.
-    content = content.checkpoint(eager=True)
+    content = materialize(content)
     replace_partitions(content, path, date_col, clear_dates=touched, evolve=False)
 
 

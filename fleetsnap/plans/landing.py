@@ -15,7 +15,7 @@ from fleetsnap.operators.quality import column_value_checks
 from fleetsnap.operators.schema import (apply_overrides, drift, infer_types, text_rows, typed_rows,
                                         validation)
 from fleetsnap.operators.sinks import append_by_name, create_empty, replace_partitions
-from fleetsnap.session import work_dir
+from fleetsnap.session import materialize, work_dir
 from fleetsnap.sources.landing import (feed_names, file_groups, manifest, parse_lines, probe_files,
                                        with_feed)
 from fleetsnap.sources.tables import as_date, read_snapshot, read_table
@@ -300,7 +300,7 @@ def drift_gate(spark: SparkSession, folder: str) -> DataFrame:
 def append_drift_log(report: DataFrame, log_path: str, target_table: str, run_ts_of=None,
                      hours_after: int = 6) -> None:
     """Append one comparison run per file, in path order, one write per run."""
-    report = report.checkpoint(eager=True)
+    report = materialize(report)
     paths = [r[0] for r in report.select("FILE_PATH").distinct().orderBy("FILE_PATH").collect()]
     for p in paths:
         run_ts = run_ts_of(p) if run_ts_of else None

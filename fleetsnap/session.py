@@ -69,3 +69,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder, unique to this call, under the shared checkpoint root."""
     ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/fleetsnap/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by writing it to the shared checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetsnap.functions.names import (ascii_upper, feed_name, file_name, folder_date,
                                        hist_table_name, landing_folder, raw_table_name)
 from fleetsnap.sources.tables import as_date
+from fleetsnap.session import materialize
 
 BOM = "﻿"
 SEP = "|"
@@ -53,11 +54,10 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     if not paths:
         return spark.createDataFrame([], "FILE_PATH string, LINE_NO int, LINE string")
-    raw = (spark.read.text(paths)
+    raw = materialize(spark.read.text(paths)
            .select(F.col("_metadata.file_path").alias("FILE_PATH"),
                    F.col("_metadata.file_block_start").alias("_B"),
-                   F.monotonically_increasing_id().alias("_ID"), F.col("value").alias("LINE"))
-           .checkpoint(eager=True))
+                   F.monotonically_increasing_id().alias("_ID"), F.col("value").alias("LINE")))
     splits = raw.groupBy("FILE_PATH", "_B").agg(F.count(F.lit(1)).alias("_N"), F.min("_ID").alias("_FIRST"))
     w = Window.partitionBy("FILE_PATH").orderBy("_B").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_OFF", F.coalesce(F.sum("_N").over(w), F.lit(0)))

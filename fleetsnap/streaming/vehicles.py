@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetsnap.operators.history import as_of, backfill
 from fleetsnap.operators.sinks import replace_partitions
 from fleetsnap.sources.tables import path_exists, read_snapshot
+from fleetsnap.session import materialize
 
 
 def rebuild_from(deliveries: DataFrame, key: str, start, end, date_col: str = "CALC_DT",
@@ -55,7 +56,7 @@ def snapshot_batch(store: str, history: str, key: str, end, date_col: str = "CAL
             # key's latest rows; only that one partition is read.
             base = read_snapshot(spark, history, earliest - dt.timedelta(days=1)).select(*batch.columns)
         rebuilt = rebuild_from(deliveries, key, earliest, end_d, date_col, base)
-        replace_partitions(rebuilt.checkpoint(eager=True), history, date_col, clear_dates=days)
+        replace_partitions(materialize(rebuilt), history, date_col, clear_dates=days)
 
     return run
 
