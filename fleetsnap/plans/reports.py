@@ -335,3 +335,32 @@ SELECT ASSETNUMBER, CLIENTNUMBER, any_value(ST) AS VEHICLESTATUS, min(CALC_DT) A
        max(CALC_DT) = (SELECT max(CALC_DT) FROM fleet_assets) AS IS_CURRENT
 FROM r GROUP BY ASSETNUMBER, CLIENTNUMBER, RUN
 """
+
+
+FILLER_DATE = dt.date(1900, 1, 1)
+
+
+def lease_maturities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot date and termination month: leases ending then, their book and residual value.
+
+    The 1900-01-01 filler (and a missing date) means the termination is
+    unknown; those leases form the NULL month. Exact decimal sums; one
+    grouped aggregate with partial sums map-side.
+    """
+    l = read_table(spark, folder, "fleet_leases")
+    known = F.when(F.col("TERMINATIONDATE") != F.lit(FILLER_DATE), F.col("TERMINATIONDATE"))
+    month = F.date_trunc("month", known).cast("date")
+    zero = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)")
+    return l.groupBy("CALC_DT", month.alias("TERMINATION_MONTH")).agg(
+        F.count(F.lit(1)).alias("LEASES"), F.count_distinct("CONTRACTNUMBER").alias("CONTRACTS"),
+        zero("REMAININGBOOKVALUE").alias("REMAINING_BOOK_VALUE"), zero("RESIDUALVALUE").alias("RESIDUAL_VALUE"))
+
+
+LEASE_MATURITIES_SQL = """
+SELECT CALC_DT, CAST(date_trunc('month', CASE WHEN TERMINATIONDATE <> DATE '1900-01-01' THEN TERMINATIONDATE END) AS DATE)
+         AS TERMINATION_MONTH,
+       CAST(count(*) AS BIGINT) AS LEASES, CAST(count(DISTINCT CONTRACTNUMBER) AS BIGINT) AS CONTRACTS,
+       CAST(coalesce(sum(REMAININGBOOKVALUE), 0) AS DECIMAL(20,2)) AS REMAINING_BOOK_VALUE,
+       CAST(coalesce(sum(RESIDUALVALUE), 0) AS DECIMAL(20,2)) AS RESIDUAL_VALUE
+FROM fleet_leases GROUP BY ALL
+"""
