@@ -87,8 +87,9 @@ def text_rows(lines: DataFrame, columns: list[str], heads: DataFrame | None = No
     its rows. ``_WELL`` tells whether the line has as many fields as its header.
     """
     s = split_lines(lines, heads)
-    pick = lambda c: F.get(F.col("FIELDS"), F.array_position(F.col("NAMES"), c.upper()).cast("int") - 1)
-    cols = [F.when(pick(c) != "", pick(c)).alias(c) for c in columns]
+    # One SQL expression per column: the field under the header name, '' as NULL.
+    quote = lambda c: c.upper().replace("\\", "\\\\").replace("'", "\\'")
+    cols = [F.expr(f"nullif(get(FIELDS, array_position(NAMES, '{quote(c)}') - 1), '')").alias(c) for c in columns]
     return s.select("FILE_PATH", F.col("LINE_NO").cast("int").alias("LINE_NO"),
                     (F.size("FIELDS") == F.size("NAMES")).alias("_WELL"), *cols)
 
