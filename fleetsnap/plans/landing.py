@@ -18,7 +18,7 @@ from fleetsnap.operators.sinks import append_by_name, create_empty, replace_part
 from fleetsnap.session import materialize, work_dir
 from fleetsnap.sources.landing import (feed_names, file_groups, manifest, parse_lines, probe_files,
                                        with_feed)
-from fleetsnap.sources.tables import as_date, read_snapshot, read_table
+from fleetsnap.sources.tables import as_date, as_timestamp, read_snapshot, read_table
 
 LANDING_ROOT = "/data/landing"
 ASSET_VALUES = "FLEET_ASSET_VALUES"
@@ -234,7 +234,7 @@ def log_rows(report: DataFrame, run_ts, target_table: str, mode: str = "EXECUTE"
     ``report`` holds one file's drift rows with their header POSITION.
     """
     spark = report.sparkSession
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = as_timestamp(run_ts)
     src = report.select("FILE_PATH").limit(1)
     cols = report.select(
         ts.alias("RUN_TS"), F.col("POSITION").cast("int").alias("SEQ"), F.col("FILE_PATH").alias("SOURCE_FILE"),

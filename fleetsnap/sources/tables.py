@@ -22,10 +22,13 @@ def as_date(value) -> Column:
 
 
 def as_timestamp(value) -> Column:
-    """A timestamp_ntz literal from a ``datetime`` or ISO text."""
+    """A timestamp_ntz literal from a ``datetime`` or ISO text.
+
+    Built from text, so no session or machine time zone shifts the value.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

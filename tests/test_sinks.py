@@ -43,3 +43,14 @@ def test_delete_and_insert_keeps_one_copy(spark, scratch):
     for _ in range(2):
         delete_and_insert(spark, scratch, "CALC_DT = DATE'2025-04-01'", new)
     assert rows(read_snapshot(spark, scratch)) == [(D(1), "new"), (D(2), "keep")]
+
+
+def test_timestamp_literals_ignore_the_session_time_zone(spark):
+    from fleetsnap.sources.tables import as_timestamp
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark.range(1).select(as_timestamp(dt.datetime(2025, 5, 2, 8, 0)).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == dt.datetime(2025, 5, 2, 8, 0)
