@@ -31,9 +31,10 @@ from fleetsnap.sources.tables import read_table
 WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 48, 6
-SKETCH_BITS = 256
-#: Agreeing sketch bits below which a pair at 75 % similarity falls once in millions (224 expected, five deviations).
-SKETCH_AGREES = 197
+#: Minima of which a class keeps four bits each.
+SKETCHED = 256
+#: Of these a pair at 75 % similarity has 196 in common on average, and fewer than this a few times in a million.
+SKETCH_AGREES = 165
 REMEMBERED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,8 +105,9 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def sketch(least: np.ndarray) -> np.ndarray:
-    """One bit of each of the first minima, packed; equal minima agree, others half of the time."""
-    return np.packbits((least[:SKETCH_BITS] >> np.uint32(8)).astype(np.uint8) & 1).view(np.int64)
+    """Four bits of each of the first minima, packed; equal minima agree, others one time in 16."""
+    bits = (least[:SKETCHED] >> np.uint32(8)).astype(np.uint8) & 15
+    return (bits[::2] << 4 | bits[1::2]).view(np.int64)
 
 
 def by_text(docs: DataFrame, schema: str, values: Callable[[np.ndarray], tuple]) -> DataFrame:
@@ -136,9 +138,15 @@ def signature(shingles: np.ndarray) -> tuple:
 def alike(a: str, b: str) -> Column:
     """Whether the sizes and sketches of two classes allow a link."""
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    differ = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
-                  for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return (small * 100 >= large * PERCENT) & (differ <= SKETCH_BITS - SKETCH_AGREES)
+
+    def differing(i: int) -> Column:
+        bits = F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))  # one bit for each four that aren't all equal
+
+    differ = sum(map(differing, range(1, SKETCHED // 16)), differing(0))
+    return (small * 100 >= large * PERCENT) & (differ <= SKETCHED - SKETCH_AGREES)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
