@@ -72,7 +72,7 @@ def fit_quality(stats: DataFrame, labels: DataFrame, label_col: str = "quality",
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = (stats.join(chosen.select("doc_id", F.col(label_col).alias("label")), "doc_id")
               .orderBy("doc_id").select("stats", "label").toArrow())
-    matrix = np.array(sample["stats"].to_pylist(), float).reshape(sample.num_rows, -1)
+    matrix = np.array(sample["stats"].to_pylist(), float) if sample.num_rows else np.empty((0, 1))
     return fit(matrix, sample["label"].to_numpy().astype(float))
 
 

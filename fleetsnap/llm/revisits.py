@@ -56,7 +56,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     placed = rows.where(F.col("url_key").isNotNull() & F.col("captured_at").isNotNull())
     busy = (placed.groupBy("url_key").agg(F.count("*").alias("captures")).where(F.col("captures") > BUSY_ROWS))
     # Numbered time slices of busy URLs; equal times always share a slice.
-    seconds = F.unix_micros(F.col("captured_at").cast("timestamp"))
+    seconds = F.unix_micros(F.col("captured_at").cast("timestamp_ltz"))
     sliced = (placed.join(busy, "url_key").select("url_key", seconds.alias("time"))
               .groupBy("url_key").agg(F.percentile_approx("time", [i / SPANS for i in range(1, SPANS)], 10_000).alias("cuts")))
     sliced = stored(sliced.select("url_key", F.array_distinct("cuts").alias("cuts")), "time-slices")
