@@ -48,7 +48,7 @@ def backfill(deliveries: DataFrame, key: str, end_date, date_col: str = "CALC_DT
     """
     rows = deliveries.where(F.col(key).isNotNull())
     spans = _next_key_date(rows, key, date_col)
-    spans = spans.withColumn("_END", F.coalesce(F.date_sub(F.col("_NEXT"), 1), as_date(end_date)))
+    spans = spans.withColumn("_END", F.least(F.date_sub(F.col("_NEXT"), 1), as_date(end_date)))
     rows = rows.where(F.col(date_col) <= as_date(end_date))
     return _expand(rows, spans.select(key, date_col, "_END"), key, date_col).select(*deliveries.columns)
 

@@ -5,18 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Control tables (lookups, registries, overrides) are broadcast only after a
-# row count shows they stay below this bound; larger ones go through a
-# shuffle join that AQE may still turn into a broadcast at run time.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def exact_integer(col: Column) -> Column:
     """Text or integer key as an exact decimal(38,0); non-digit text gives NULL.
 
@@ -41,7 +29,7 @@ def effective_join(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
     window. The lookup is broadcast when its size is proven small, which
     keeps a hot code from skewing a shuffle.
     """
-    lk = broadcast_if_small(lookup)
+    lk = lookup
     cond = (df[key] == lk[lookup_key]) & window_holds(df[date_col], lk[start], lk[end], open_end)
     return df.join(lk, cond, how)
 
@@ -83,14 +71,6 @@ def not_in_by_date(rows: DataFrame, key: str, date_col: str = "CALC_DT",
                      "left_anti")
 
 
-def overlay(base: DataFrame, overrides: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Left join in which a non-null override value wins over the base value."""
-    o = overrides.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in cols])
-    j = base.join(o, keys, "left")
-    return j.withColumns({c: F.coalesce(F.col(f"_o_{c}"), F.col(c)) for c in cols}).drop(
-        *[f"_o_{c}" for c in cols])
-
-
 def left_join_hot_right(left: DataFrame, right: DataFrame, left_keys: list, right_keys: list) -> DataFrame:
     """A left equi-join whose right side may hold very hot keys.
 

@@ -67,7 +67,8 @@ def replace_partitions(df: DataFrame, path: str, date_col: str = "CALC_DT",
         schema = widen_schema(stored, df.schema) if evolve else (stored or df.schema)
         if stored is None or schema != stored:
             save_schema(spark, path, schema)
-    out = conform_to(df, schema)
+    # Brings each date's rows together, splitting large dates, so files don't number tasks times dates.
+    out = conform_to(df, schema).hint("rebalance", date_col)
     obs = None
     if clear_dates:
         # The set of dates this write fills is observed during the write itself

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsnap.operators.documents import attach_children, nest, pack, pack_without_nulls
-from fleetsnap.operators.joins import (broadcast_if_small, effective_join, exact_integer, left_join_hot_right,
+from fleetsnap.operators.joins import (effective_join, exact_integer, left_join_hot_right,
                                       window_holds)
 from fleetsnap.operators.sinks import replace_partitions
 from fleetsnap.sources.tables import as_date, as_timestamp, read_snapshot, read_table
@@ -109,7 +109,7 @@ def joined_documents(assets: DataFrame, clients: DataFrame, leases: DataFrame,
     Columns: CALC_DT, ASSET_ID, FLEETCO_ID, ASSET_JSON (struct of the three
     sections, NULLs kept), plus numeric keys for attaching invoices.
     """
-    lk = broadcast_if_small(lookup.select("FLEETCO_ID_INPUT", "START_DT", "END_DT", "FLEETCO_ID"))
+    lk = lookup.select("FLEETCO_ID_INPUT", "START_DT", "END_DT", "FLEETCO_ID")
     a = assets.alias("A")
     a = a.join(lk, (F.col("A.LENDERCODE") == lk["FLEETCO_ID_INPUT"])
                & window_holds(F.col("A.CALC_DT"), lk["START_DT"], lk["END_DT"]), "inner")

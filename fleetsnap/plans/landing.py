@@ -366,7 +366,7 @@ def type_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_path: str, raw_root: str,
-                 log_path: str | None = None, dates=None) -> dict:
+                 log_path: str | None = None, dates=None, root: str = LANDING_ROOT) -> dict:
     """Load every date of a feed in order into its history, one full snapshot per date.
 
     Per date: type the delivery, compare its columns with the history schema
@@ -381,14 +381,22 @@ def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_pat
     status = {}
     for d in dates:
         try:
-            f = feed_files(files, base, d)
+            f = feed_files(files, base, d, root)
             day_lines = lines_of(lines, f)
             heads = delivery_headers(day_lines)
-            lay = delivery_layout(heads, layout, present_only=True)
+            if not any(names for _, names in heads):
+                status[d] = "no file has a header"
+                continue
             from fleetsnap.sources.tables import load_schema
             stored = load_schema(spark, hist_path)
             known = {fl.name.upper(): fl.dataType.simpleString() for fl in (stored.fields if stored else [])
                      if fl.name != "CALC_DT"}
+            lay = delivery_layout(heads, layout, present_only=True)
+            declared = {c for c, _ in lay}
+            extra = list(dict.fromkeys(n for _, names in heads for n in names if n not in declared))
+            if extra:  # columns without a declared type come along with the type of their values
+                inferred = {r.COLUMN_NAME: r.DATA_TYPE for r in infer_types(day_lines).collect()}
+                lay = lay + [(n, inferred.get(n, "string")) for n in extra]
             report_rows = compare_layout(spark, lay, known)
             if log_path:
                 run_ts = dt.datetime.combine(d, dt.time(6))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsnap.functions.names import folder_date
 from fleetsnap.operators.hierarchy import top_parents
-from fleetsnap.operators.joins import broadcast_if_small, effective_join, exact_integer, window_holds
+from fleetsnap.operators.joins import effective_join, exact_integer, window_holds
 from fleetsnap.sources.tables import as_date, read_table
 
 def _zero():
@@ -178,7 +178,7 @@ def lender_windows(spark: SparkSession, folder: str) -> DataFrame:
     codes = lookup.select("FLEETCO_ID_INPUT").distinct()
     grid = codes.select("FLEETCO_ID_INPUT", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("CALC_DT"))
     grid = grid.join(dates, "CALC_DT", "left_semi")
-    lk = broadcast_if_small(lookup)
+    lk = lookup
     j = grid.join(lk, grid["FLEETCO_ID_INPUT"] == lk["FLEETCO_ID_INPUT"], "left")
     strict = window_holds(F.col("CALC_DT"), F.col("START_DT"), F.col("END_DT"))
     open_end = window_holds(F.col("CALC_DT"), F.col("START_DT"), F.col("END_DT"), open_end=True)

@@ -36,15 +36,19 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+    """Create (or reuse) a session with the library's settings.
+
+    ``checkpoint_dir`` is the shared folder for tables that jobs write; it can
+    only be set before the session starts.
+    """
     builder = SparkSession.builder.master(master).appName("fleetsnap")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     ensure_checkpoint_dir(spark)
     return configure(spark)
 

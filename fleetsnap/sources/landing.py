@@ -19,8 +19,6 @@ from fleetsnap.session import materialize
 
 BOM = "﻿"
 SEP = "|"
-# Files whose headers are broadcast to the line splitter at most.
-HEADER_BROADCAST_MAX = 100_000
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +41,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                      F.timestamp_millis("_MS").cast("timestamp_ntz").alias("MODIFIED_TS"))
 
 
+def resolved_root(spark: SparkSession, root: str) -> str:
+    """``root`` as the file system writes it in listings: with scheme, without a trailing slash."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+
+
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Text lines of the given files with exact line numbers per file (from 1).
 
@@ -100,12 +104,12 @@ def with_feed(files: DataFrame) -> DataFrame:
 def feed_names(files: DataFrame, registry: DataFrame) -> DataFrame:
     """Feed, business date, table names and registration of each landing file.
 
-    The registry is a control table with one row per feed; it is joined as the
-    small side of a left join.
+    The registry is a control table with one row per feed; Spark broadcasts it
+    when it is small.
     """
     reg = registry.select(F.col("BASE_NAME").alias("_REG"), F.col("DELTA_IND"))
     f = with_feed(files.select("FILE_PATH"))
-    return (f.join(F.broadcast(reg), f["BASE_NAME"] == reg["_REG"], "left")
+    return (f.join(reg, f["BASE_NAME"] == reg["_REG"], "left")
             .select("FILE_PATH", "FOLDER_DT", "BASE_NAME",
                     raw_table_name(F.col("BASE_NAME"), F.col("FOLDER_DT")).alias("RAW_TABLE"),
                     hist_table_name(F.col("BASE_NAME")).alias("HIST_TABLE"),
@@ -142,8 +146,7 @@ def split_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     # One header row per file: broadcast after a size check, so data lines are
     # never shuffled by file (a single huge file would be one hot key).
     if heads is None:
-        from fleetsnap.operators.joins import broadcast_if_small
-        heads = broadcast_if_small(headers(lines), HEADER_BROADCAST_MAX)
+        heads = headers(lines)
     return data.join(heads, "FILE_PATH")
 
 

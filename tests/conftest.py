@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -7,11 +6,8 @@ from fleetsnap.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = build_session("local[*]", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
-    return s
+def spark(tmp_path_factory):
+    return build_session("local[*]", shuffle_partitions=8, checkpoint_dir=str(tmp_path_factory.mktemp("shared")))
 
 
 @pytest.fixture(scope="session")
