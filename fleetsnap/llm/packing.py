@@ -32,6 +32,7 @@ END_ID = 2
 RANKED_TOGETHER = 400
 REMEMBERED = 700_000
 ID_BYTES = 4
+MARKS = {b".", b",", b"!", b"?", b";", b":"}
 
 
 class Encoder:
@@ -46,14 +47,24 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = text.encode("utf-8").split()
+            data = text.encode("utf-8")
+            # The vocabulary is lower case; only its special tokens are looked for as written.
+            words = (data if b"<|" in data else data.lower()).split()
             if len(self.words) > REMEMBERED:
                 self.words.clear()
             if new := [w for w in {*words} if w not in self.words]:
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-                self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+                self.learn(new)
             yield b"".join(map(self.words.__getitem__, words))
 
+    def learn(self, new: list[bytes]) -> None:
+        """Encode words; a mark after a letter or digit is always a token of its own."""
+        marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalnum()]
+        ask = list({*new}.difference(marked).union(*((w[:-1], w[-1:]) for w in marked)) - {b""})
+        ask = [w for w in ask if w not in self.words]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in ask], add_special_tokens=False)
+        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(ask, found))
+        self.words.update((w, self.words[w[:-1]] + self.words[w[-1:]]) for w in marked)
+
 
 @functools.lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Encoder:
