@@ -10,7 +10,8 @@
    they were made from. So a bucket costs as much as it has members.
 4. Confirmed links are joined into components. Where a bucket still holds several,
    the members outside its largest component are compared with the members of
-   other components, so no link between different components is left out.
+   other components, so no link between different components is left out. Sketches
+   of many more minima keep most pairs just below the similarity out of this.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ BANDS, ROWS = 48, 6
 SKETCHED = 256
 #: Of these a pair at 75 % similarity has 196 in common on average, and fewer than this a few times in a million.
 SKETCH_AGREES = 165
+#: Minima of which one bit each is kept where a bucket holds several components.
+SHARP = 2048
+#: Of these bits a pair at 75 % similarity differs in 256 on average, and in more than this a few times in a million.
+SHARP_DIFFERS = 326
 REMEMBERED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,21 +82,22 @@ def shingle_set(text: str) -> np.ndarray:
     return np.unique(mixed(rolled))
 
 
-@functools.lru_cache(maxsize=1)
-def hash_functions() -> tuple[np.ndarray, np.ndarray]:
-    """Factors and addends of the universal functions x -> a x + b modulo 2^32."""
+@functools.lru_cache
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and addends of the first universal functions x -> a x + b modulo 2^32."""
     random = np.random.default_rng(2024)
-    factors, addends = random.integers(0, 1 << 32, (2, BANDS * ROWS, 1), np.uint32)
+    factors, addends = random.integers(0, 1 << 32, (count, 2, 1), np.uint32).swapaxes(0, 1).copy()
     return factors | np.uint32(1), addends
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set that isn't empty."""
-    factors, addends = hash_functions()
+def minima(shingles: np.ndarray, count: int = BANDS * ROWS) -> np.ndarray:
+    """The smallest value of each of ``count`` hash functions over a set that isn't empty."""
+    factors, addends = hash_functions(count)
     folded = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(folded), 1024):
-        np.minimum(least, (factors * folded[start:start + 1024] + addends).min(axis=1), out=least)
+    step = 300_000 // count
+    for start in range(0, len(folded), step):
+        np.minimum(least, (factors * folded[start:start + step] + addends).min(axis=1), out=least)
     return least
 
 
@@ -110,6 +116,15 @@ def sketch(least: np.ndarray) -> np.ndarray:
     return (bits[::2] << 4 | bits[1::2]).view(np.int64)
 
 
+def sharp_sketch(shingles: np.ndarray) -> tuple:
+    """One bit of each of very many minima, which tell pairs just below the asked similarity from others, and bands."""
+    if not len(shingles):
+        return None, None
+    least = minima(shingles, SHARP)
+    bits = (least >> np.uint32(8)).astype(np.uint8) & 1
+    return np.packbits(bits).view(np.int64), band_keys(least[:BANDS * ROWS])
+
+
 def by_text(docs: DataFrame, schema: str, values: Callable[[np.ndarray], tuple]) -> DataFrame:
     """``doc_id`` and, from each text's shingle set, the values of the other columns."""
 
@@ -149,6 +164,11 @@ def alike(a: str, b: str) -> Column:
     return (small * 100 >= large * PERCENT) & (differ <= SKETCHED - SKETCH_AGREES)
 
 
+def alike_sharply(a: Column, b: Column) -> Column:
+    """Whether two sharp sketches allow a link."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SHARP // 64)), F.lit(0)) <= SHARP_DIFFERS
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (u, v) whose full shingle sets have the asked similarity."""
     pairs = stored(pairs, "candidate-pairs")
@@ -193,11 +213,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = placed.groupBy("bucket", "a_part").count()
     split = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("count", "a_part")).alias("main"))
              .where("parts > 1").select("bucket", F.col("main.a_part").alias("main")))
-    still = stored(placed.join(split, "bucket"), "split-buckets")
-    others = still.select("bucket", F.col("a").alias("b"), F.col("a_part").alias("b_part"))
+    unsettled = stored(placed.join(split, "bucket"), "split-buckets")
+    asked = docs.join(unsettled.select(F.col("a.doc_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sharp = (stored(by_text(asked, "sharp array<long>, bands array<long>", sharp_sketch), "sharp-sketches")
+             .select("doc_id", F.struct("sharp", "bands").alias("a_more")))
+    still = unsettled.join(sharp, F.col("a.doc_id") == F.col("doc_id")).drop("doc_id")
+    others = still.select("bucket", *(F.col(f"a{c}").alias(f"b{c}") for c in ("", "_part", "_more")))
+    # A pair that shares several buckets is taken in the first of them.
+    first_shared = F.array_intersect("a_more.bands", "b_more.bands")[0] == F.col("bucket")
     left_out = (still.where("a_part <> main").join(others, "bucket")
                 .where((F.col("a_part") != F.col("b_part"))
-                       & ((F.col("b_part") == F.col("main")) | (F.col("a.doc_id") < F.col("b.doc_id"))) & alike("a", "b"))
+                       & ((F.col("b_part") == F.col("main")) | (F.col("a.doc_id") < F.col("b.doc_id")))
+                       & alike("a", "b") & alike_sharply(F.col("a_more.sharp"), F.col("b_more.sharp")) & first_shared)
                 .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
     # The components found so far are stars, so their own edges join the new links.
     edges = joined.select(F.col("node").alias("u"), F.col("component").alias("v")).union(confirmed(left_out, docs))
