@@ -11,7 +11,7 @@ number of days replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsnap.sources.tables import as_date
@@ -98,3 +98,23 @@ def as_of(deliveries: DataFrame, key: str, as_of_date, date_col: str = "CALC_DT"
     rows = deliveries.where((F.col(date_col) <= as_date(as_of_date)) & F.col(key).isNotNull())
     latest = rows.groupBy(key).agg(F.max(date_col).alias(date_col))
     return rows.join(latest, [key, date_col], "left_semi").select(*deliveries.columns)
+
+
+def carry_until(deliveries: DataFrame, key: str, leaves: Column, date_col: str = "CALC_DT",
+                dates: DataFrame | None = None) -> DataFrame:
+    """One snapshot per delivery date: that day's rows and the last rows of keys not delivered since.
+
+    ``leaves`` is the feed's own carry rule: a key with a row for which it is true is
+    not carried on from there. Pass ``F.lit(False)`` to carry every key. Rows without a
+    key are left out; repeated rows stay. ``dates`` names the delivery dates where some brought no rows.
+    """
+    dates = (deliveries if dates is None else dates).select(date_col).distinct().withColumn("_at", F.row_number().over(Window.orderBy(date_col)))
+    keyed = deliveries.where(F.col(key).isNotNull()).join(dates, date_col)
+    count = F.lit(dates.count())
+    following = F.lead("_at", 1).over(Window.partitionBy(key).orderBy("_at"))
+    spans = (keyed.groupBy(key, "_at").agg(F.bool_or(F.coalesce(leaves, F.lit(False))).alias("_leaves"))
+             .withColumn("_last", F.when(F.col("_leaves"), F.col("_at")).otherwise(F.coalesce(following - 1, count)))
+             .drop("_leaves"))
+    spread = (keyed.join(spans, [key, "_at"]).drop(date_col)
+              .withColumn("_at", F.explode(F.sequence("_at", "_last"))).join(dates, "_at"))
+    return spread.select(*deliveries.columns)

@@ -5,21 +5,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from fleetsnap.operators.history import as_of, backfill, carry_forward
+from fleetsnap.functions.names import feed_name, folder_date
+from fleetsnap.operators.history import as_of, backfill, carry_forward, carry_until
 from fleetsnap.operators.joins import not_in_by_date
 from fleetsnap.operators.sinks import (append_by_name, create_empty, delete_where,
                                        replace_partitions, replace_snapshot)
 from fleetsnap.session import work_dir
+from fleetsnap.sources.landing import headers, split_lines
 from fleetsnap.sources.tables import as_date, read_snapshot, read_table
 
 VEHICLE_KEY = "ASSET_ID"
 HISTORY_END = dt.date(2025, 4, 30)
 AS_OF_DATE = dt.date(2025, 4, 20)
+CLIENT_COLUMNS = ["FLEET_ID", "RELATIONSHIP", "FLEET_NAME", "BANKRUPTCY_TYPE", "RELATIONSHIP_FITCH_LONG_TERM_CODE",
+                  "RELATIONSHIP_MOODYS_LONG_TERM_CODE", "RELATIONSHIP_SP_LONG_TERM_CODE", "SIC6_CODE",
+                  "INVESTMENT_GRADE", "SIC6_NAME"]
 
 
 def vehicle_not_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +34,33 @@ def vehicle_not_in(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("TARGET_DT", "CALC_DT", "ASSET_ID", "MAKE", "MONTHS_IN_SERVICE_NUM")
 
 
+def client_snapshots(lines: DataFrame) -> DataFrame:
+    """A full snapshot of client ratings per delivery date, from the lines of their delta files.
+
+    Values stay text and columns match by header name. A date without any header,
+    or with a line that doesn't fit its header, gets no snapshot. Rows without a
+    FLEET_ID appear on their own date only.
+    """
+    date = folder_date(F.col("FILE_PATH")).alias("CALC_DT")
+    lines = lines.where(feed_name(F.col("FILE_PATH")) == "FLEET_CLIENT_DATA")
+    split = split_lines(lines)
+    faulty = split.where(F.size("FIELDS") != F.size("NAMES")).select(date).distinct()
+    dates = headers(lines).where(F.size("NAMES") > 0).select(date).distinct().join(faulty, "CALC_DT", "left_anti")
+
+    def field(name: str) -> Column:
+        return F.nullif(F.get("FIELDS", (F.array_position("NAMES", name) - 1).cast("int")), F.lit("")).alias(name)
+
+    rows = split.select(date, *map(field, CLIENT_COLUMNS)).join(dates, "CALC_DT", "left_semi")
+    return carry_until(rows, "FLEET_ID", F.lit(False), dates=dates).unionByName(rows.where("FLEET_ID IS NULL"))
+
+
+def client_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Client ratings as a daily history, written partitioned by date."""
+    target = work_dir(spark, "client_rating_hist")
+    replace_partitions(client_snapshots(read_table(spark, folder, "landing_lines")), target)
+    return read_snapshot(spark, target).select("CALC_DT", *CLIENT_COLUMNS)
+
+
 def vehicle_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Daily vehicle snapshots by the one-day NOT IN rule, written as a history."""
     d = read_table(spark, folder, "vehicle_deltas")

@@ -4,7 +4,8 @@ import decimal
 import duckdb
 
 TABLES = ["lender_lookup", "feed_registry", "type_overrides", "load_specs", "spec_variables", "fleet_clients",
-          "fleet_assets", "fleet_leases", "open_invoices", "vehicle_deltas", "landing_files", "landing_lines"]
+          "fleet_assets", "fleet_leases", "open_invoices", "vehicle_deltas", "leased_vehicle_deltas",
+          "landing_files", "landing_lines"]
 
 
 def norm(v):
