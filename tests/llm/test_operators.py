@@ -91,6 +91,17 @@ def test_licences(spark):
     assert {(r.doc_id, r.number, r.family) for r in licence_notices(docs).collect()} == {(0, 1, "Apache"), (1, 0, "MIT")}
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    bsd = ("Copyright (c) 2020, The Authors\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:\n")
+    go = ("// Copyright 2009 The Authors. All rights reserved.\r\n// Use of this source code is governed by a BSD-style\r\n"
+          "// license that can be found in the LICENSE file.\r\n\r\npackage main\r\n")
+    docs = spark.createDataFrame([(0, bsd), (1, go), (2, "word " * 150 + "\n" + go)], "doc_id int, text string")
+    found = {(r.doc_id, r.number, r.family): r.paragraph for r in licence_notices(docs).collect()}
+    assert {*found} == {(0, 2, "BSD"), (1, 1, "BSD"), (2, 2, "BSD")}
+    assert found[1, 1, "BSD"] == "Use of this source code is governed by a BSD-style\r\n// license that can be found in the LICENSE file"
+
+
 def test_revisits(spark):
     at = lambda day: dt.datetime(2025, 1, day)
     rows = [(1, "http://www.a.example/x/", at(1), "response", 200, {"ETag": "e1", "Server": "s", "Date": "d1"}, "p1"),
