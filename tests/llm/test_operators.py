@@ -102,6 +102,15 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert found[1, 1, "BSD"] == "Use of this source code is governed by a BSD-style\r\n// license that can be found in the LICENSE file"
 
 
+def test_several_licences_in_one_line(spark):
+    plain = " the river runs past the old mill and on to the sea" * 9
+    texts = ["Licensed under the Apache License, Version 2.0 or the MIT License.",
+             f"Released under the MIT License.{plain} Licensed under CC BY-NC 4.0.{plain} Released under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert sorted((r.doc_id, r.family) for r in licence_notices(docs).collect()) == [
+        (0, "Apache"), (0, "MIT"), (1, "CC-BY-NC"), (1, "MIT"), (1, "MIT")]
+
+
 def test_revisits(spark):
     at = lambda day: dt.datetime(2025, 1, day)
     rows = [(1, "http://www.a.example/x/", at(1), "response", 200, {"ETag": "e1", "Server": "s", "Date": "d1"}, "p1"),
