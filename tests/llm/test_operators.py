@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from fleetsnap.llm.boosted_trees import fit
-from fleetsnap.llm.licences import licence_notices
+from fleetsnap.llm.licences import NOTICES, licence_notices
 from fleetsnap.llm.mixing import mix
 from fleetsnap.llm.projected_neighbours import nearest_vectors
 from fleetsnap.llm.pseudonyms import permuted, pseudonymise
@@ -111,6 +111,17 @@ def test_several_licences_in_one_line(spark):
         (0, "Apache"), (0, "MIT"), (1, "CC-BY-NC"), (1, "MIT"), (1, "MIT")]
 
 
+def test_licence_families_are_told_apart(spark):
+    known = [(text, family) for family, texts in NOTICES.items() for text in texts]
+    known += [("SPDX-License-Identifier: ISC", "ISC"), ("SPDX-License-Identifier: EPL-2.0", "EPL"), ("SPDX-License-Identifier: Zlib", None),
+              ("Licensed under the Example Public License, version 2.0", None), ("SPDX-License-Identifier: CC0-1.0", "CC0"),
+              ("This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n"
+               " * License as published by the Free Software Foundation; either\n * version 2.1 of the License", "LGPL")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(known)], "doc_id int, text string")
+    assert sorted((r.doc_id, r.family) for r in licence_notices(docs).collect()) == [
+        (i, family) for i, (_, family) in enumerate(known) if family]
+
+
 def test_revisits(spark):
     at = lambda day: dt.datetime(2025, 1, day)
     rows = [(1, "http://www.a.example/x/", at(1), "response", 200, {"ETag": "e1", "Server": "s", "Date": "d1"}, "p1"),
