@@ -23,16 +23,32 @@ EMAIL = r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 US_DATE = r"(?<![\d/])(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d(?![\d/])"
+DAY_FIRST_DATE = r"(?<![\d/])(?:1[3-9]|2\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(?![\d/])"
 DOTTED_DATE = r"(?<![\d.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-PHONE = r"(?<![\d+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)|\+1[2-9]\d\d[2-9]\d{6}(?!\d)"
+PHONE = r"(?<![\d+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)|\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}(?!\d)"
+#: Country codes by the least and most digits that follow them.
+COUNTRIES = {
+    (10, 10): "7|30|57|58|90|91|98|225", (9, 9): "27|31|33|34|40|41|48|56|61|93|94|212|221|233|237|254|351|380|420|421|595|966",
+    (8, 8): "45|47|53|65|216|370|371|386|50[2-6]|591|598|852", (8, 9): "32|36|51|66|213|385|593|886|97[12]", (9, 10): "81|84|92",
+    (10, 11): "52|54|55", (8, 10): "20|60|63|64|82|880", (9, 11): "86", (7, 10): "44|46|95|234", (7, 9): "353|354|359", (7, 8): "372|507",
+    (8, 12): "62", (6, 12): "39", (6, 13): "43|49", (5, 12): "352|358"}
+#: All other countries; 6 to 12 digits follow.
+OTHER_COUNTRIES = r"2[1-69]\d|3[578]\d|42\d|5[09]\d|6[7-9]\d|8[058]\d|9[679]\d"
+#: What stands between two digits, and the zero for calls within the country.
+BETWEEN, TRUNK = r"(?:\) ?| ?[\/-] ?|[ \u00a0.])?", r"(?:[ \u00a0]?\(0\))?+"
+INTERNATIONAL = r"(?<![\d+])\+(?:" + "|".join(
+    [rf"(?:{codes}){TRUNK}{BETWEEN}\(?\d(?:{BETWEEN}\d){{{least - 1},{most - 1}}}" for (least, most), codes in COUNTRIES.items()]
+    + [rf"(?!(?:{'|'.join(COUNTRIES.values())}))(?:{OTHER_COUNTRIES}){TRUNK}{BETWEEN}\(?\d(?:{BETWEEN}\d){{5,11}}"]) + r")(?!\d)"
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
-KINDS = {"email": EMAIL, "ip_address": ADDRESS, "iso_date": ISO_DATE, "us_date": US_DATE, "dotted_date": DOTTED_DATE,
-         "social_security": SOCIAL, "phone": PHONE, "card": CARD}
+KINDS = {"email": EMAIL, "ip_address": ADDRESS, "iso_date": ISO_DATE, "us_date": US_DATE, "day_first_date": DAY_FIRST_DATE, "dotted_date": DOTTED_DATE,
+         "social_security": SOCIAL, "phone": PHONE, "international": INTERNATIONAL, "card": CARD}
 DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "us_date": "MM/dd/yyyy", "dotted_date": "dd.MM.yyyy"}
 ANY = "|".join(KINDS.values())
 #: The calendar repeats every 28 years between 1901 and 2099; a date moves within its 28 years.
 FIRST_YEAR, CYCLE_YEARS, CYCLE_DAYS = 1901, 28, (21, 487)
+#: Days after the 12th of their month in 28 years; only these show that a slash date has the day first.
+LATE_DAYS = (59, 105)
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -81,6 +97,25 @@ def new_date(value: Column, pattern: str, key: str) -> Column:
     return let(day, lambda d: F.when(d.isNull() | ~F.year(d).between(FIRST_YEAR, 2096), value).otherwise(moved(d)))
 
 
+def new_day_first_date(value: Column, key: str) -> Column:
+    """Another day after the 12th of its month, in the same 28 years; not a real date: unchanged."""
+    def moved(day: Column) -> Column:
+        start = F.make_date(F.floor((F.year(day) - FIRST_YEAR) / CYCLE_YEARS).cast("int") * CYCLE_YEARS + FIRST_YEAR, F.lit(1), F.lit(1))
+        def late_before(first: Column, month: Column) -> Column:
+            return F.datediff(F.add_months(first, month), first) - month * 12
+        def written(first: Column) -> Column:
+            month = (F.year(day) - F.year(first)) * 12 + F.month(day) - 1
+            number = permuted((late_before(first, month) + F.day(day) - 13).cast("long"), *LATE_DAYS, key, "late date").cast("int")
+            def dated(n: Column) -> Column:
+                near = F.floor(n * (CYCLE_YEARS * 12) / (LATE_DAYS[0] * LATE_DAYS[1])).cast("int")
+                months = F.filter(F.sequence(F.greatest(near - 2, F.lit(0)), near + 2), lambda m: late_before(first, m) <= n)
+                return let(F.array_max(months), lambda m: F.date_format(F.date_add(
+                    F.add_months(first, m), n - late_before(first, m) + 12), "dd/MM/yyyy"))
+            return let(number, dated)
+        return let(start, written)
+    return let(F.try_to_date(value, "dd/MM/yyyy"), lambda d: F.when(d.isNull() | ~F.year(d).between(FIRST_YEAR, 2096), value).otherwise(moved(d)))
+
+
 def new_card(value: Column, key: str) -> Column:
     """Another number of the same length and first two digits with a right check digit; no card number: unchanged."""
     def moved(number: Column) -> Column:
@@ -95,14 +130,33 @@ def new_card(value: Column, key: str) -> Column:
 
 
 def new_phone(value: Column, key: str) -> Column:
-    """Another valid number of the North American plan in the same writing."""
+    """Another number of the North American plan in the same writing.
+
+    Area codes and exchanges below 200 aren't in use, but people write such numbers
+    after +1; they stay below 200, so that no two numbers get the same pseudonym.
+    """
     def moved(number: Column) -> Column:
         part = lambda start, size: F.substring(F.right(number, F.lit(10)), start, size).cast("long")
-        area = (part(1, 3) - 200) * 800 + part(4, 3) - 200
-        return let(permuted(area * 10_000 + part(7, 4), 640_000, 10_000, key, "phone"), lambda n: refilled(
+        least = lambda code: F.when(code < 200, 0).otherwise(200)
+        count = lambda code: F.when(code < 200, 200).otherwise(800)
+        area, exchange = part(1, 3), part(4, 3)
+        rank = (area - least(area)) * count(exchange) + exchange - least(exchange)
+        return let(permuted(rank * 10_000 + part(7, 4), count(area) * count(exchange), 10_000, key, "phone"), lambda n: refilled(
             value, F.concat(F.substring(number, F.lit(1), F.length(number) - 10),
-                            (F.floor(n / 8_000_000) + 200).cast("string"),
-                            (F.pmod(F.floor(n / 10_000), F.lit(800)) + 200).cast("string"), padded(F.pmod(n, F.lit(10_000)), 4))))
+                            padded(F.floor(n / (count(exchange) * 10_000)) + least(area), 3),
+                            padded(F.pmod(F.floor(n / 10_000), count(exchange)) + least(exchange), 3), padded(F.pmod(n, F.lit(10_000)), 4))))
+    return let(digits(value), moved)
+
+
+def new_international(value: Column, key: str) -> Column:
+    """Another number of the same country, length and first digit in the same writing."""
+    codes = "|".join([*COUNTRIES.values(), OTHER_COUNTRIES])
+    def moved(number: Column) -> Column:
+        kept = F.length(digits(F.regexp_extract(value, rf"^\+(?:{codes}){TRUNK}{BETWEEN}\(?\d", 0)))
+        rest = F.substring(number, kept + 1, F.length(number))
+        return let(rest, lambda tail: refilled(value, F.concat(F.substring(number, F.lit(1), kept), F.coalesce(*[
+            F.when(F.length(tail) == n, padded(permuted(tail.cast("long"), 10 ** (n // 2), 10 ** (n - n // 2), key, f"phone{n}"), n))
+            for n in range(4, 13)]))))
     return let(digits(value), moved)
 
 
@@ -155,16 +209,18 @@ def pseudonym(value: Column, key: str) -> Column:
     chosen = F.when(whole("email"), new_email(value, key)).when(whole("ip_address"), new_address(value, key))
     for kind, pattern in DATE_FORMATS.items():
         chosen = chosen.when(whole(kind), new_date(value, pattern, key))
+    chosen = chosen.when(whole("day_first_date"), new_day_first_date(value, key))
     return (chosen.when(whole("social_security"), new_social(value, key)).when(whole("phone"), new_phone(value, key))
-            .otherwise(new_card(value, key)))
+            .when(whole("international"), new_international(value, key)).otherwise(new_card(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """The input rows with personal values in ``text_col`` replaced, and the number of them in ``replaced``.
 
     Replaced are e-mail names, IPv4 addresses, real dates from 1901 to 2096,
-    valid US social security numbers, North American phone numbers and card
-    numbers with a right check digit. All other text stays as it is, also numbers
+    valid US social security numbers, North American phone numbers, numbers after
+    ``+`` and a country code with a length of that country, and card numbers with a
+    right check digit. Slash dates are read month first where they can be. All other text stays as it is, also numbers
     that only look alike. A NULL text stays NULL with 0 replaced; a column named
     ``replaced`` in the input is replaced.
     """

@@ -35,6 +35,25 @@ def test_pseudonyms(spark):
     assert sorted(r.n for r in numbers.collect()) == list(range(150))
 
 
+def test_pseudonyms_of_other_countries(spark):
+    # All numbers and dates are made up for the test.
+    texts = ["+49 30 12345678", "+33 1 23 45 67 89", "+34 912 345 678", "+44 (0)20 7946 0958", "+353 1 234 5678", "+493012345678",
+             "14/07/1980", "31/12/2024", "+1 (017) 555-7713", "+1 (132) 555-1352", "+1 (202) 555-0143"]
+    kept = ["+33 1 23 45", "31/02/1980", "+999 12", "14/13/1980"]
+    docs = spark.createDataFrame(list(enumerate(f"at {t}, or" for t in texts + kept)), "doc_id int, text string")
+    new = [r.text[3:-4] for r in pseudonymise(docs, "secret").orderBy("doc_id").collect()]
+    assert new[len(texts):] == kept and all(a != b for a, b in zip(texts, new))
+    assert [re.sub(r"\d", "9", t) for t in new] == [re.sub(r"\d", "9", t) for t in texts + kept]
+    assert [new[i][:n] for i, n in enumerate((5, 5, 5, 8, 6))] == [texts[i][:n] for i, n in enumerate((5, 5, 5, 8, 6))]
+    assert new[0].replace(" ", "") == new[5] and new[8][4] in "01" and new[9][4] in "01" and new[10][4] not in "01"
+    ended = spark.createDataFrame([("+49 (30) 123456. 7 of them (2019)",)], "text string")
+    assert re.fullmatch(r"\+49 \(3\d\) \d{6}\. 7 of them \(2019\)", pseudonymise(ended, "secret").first().text)
+    days = [dt.date(1957, 1, 1) + dt.timedelta(n) for n in range(10227)]
+    late = {d.strftime("%d/%m/%Y") for d in days if d.day > 12}
+    moved = pseudonymise(spark.createDataFrame([(t,) for t in late], "text string"), "secret")
+    assert {r.text for r in moved.collect()} == late
+
+
 def test_neighbours_find_what_brute_force_finds(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 12)) * rng.uniform(0.5, 2, (600, 1))
