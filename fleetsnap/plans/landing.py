@@ -284,15 +284,19 @@ class SchemaGateError(RuntimeError):
     """The delivery would change a column type with loss; nothing was written."""
 
 
-def require_compatible(report: DataFrame) -> None:
-    """Raise before any write when a drift report holds an ERROR row."""
-    errors = [r[0] for r in report.where(F.col("ACTION") == "ERROR").select("COLUMN_NAME").distinct().collect()]
+def require_compatible(report: list[tuple]) -> None:
+    """Raise when a comparison (rows as from ``compare_layout``) holds an ERROR; loads call it before any write."""
+    errors = {column for column, _, _, action in report if action == "ERROR"}
     if errors:
         raise SchemaGateError(f"lossy type change in columns: {sorted(errors)}")
 
 
 def drift_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Which asset-values files the schema gate blocks, with their error and new columns."""
+    """Which asset-values files the schema gate blocks, with their error and new columns.
+
+    Nothing is written here; ``load_history`` stops at the same errors through
+    ``require_compatible``.
+    """
     files, lines = _landing(spark, folder)
     return gate(drift_report(files, lines, _history_layout(spark, files, lines)))
 
@@ -402,9 +406,7 @@ def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_pat
                 run_ts = dt.datetime.combine(d, dt.time(6))
                 append_by_name(spark.createDataFrame(audit_rows(report_rows, f"{base}/{d}", run_ts, f"{base}_HIST"),
                                                      LOG_SCHEMA), log_path, LOG_SCHEMA)
-            errors = [c for c, _, _, a in report_rows if a == "ERROR"]
-            if errors:
-                raise SchemaGateError(f"lossy type change in columns: {sorted(errors)}")
+            require_compatible(report_rows)
             df = typed_delivery(day_lines, lay, heads)
             df.write.mode("overwrite").parquet(raw_table_path(raw_root, base, d))
             raw = spark.read.parquet(raw_table_path(raw_root, base, d))

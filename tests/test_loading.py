@@ -9,7 +9,7 @@ from fleetsnap.operators.history import backfill
 from fleetsnap.operators.mapping import SpecError, join_type
 from fleetsnap.operators.sinks import replace_partitions
 from fleetsnap.plans.ingest import Warehouse, ingest_folder
-from fleetsnap.plans.landing import load_history
+from fleetsnap.plans.landing import SchemaGateError, compare_layout, load_history, require_compatible
 from fleetsnap.sources.landing import read_text_landing, resolved_root
 from fleetsnap.sources.tables import read_snapshot
 
@@ -53,6 +53,22 @@ def test_history_takes_undeclared_columns_and_skips_empty_dates(spark, scratch,
     assert sorted(map(tuple, rows)) == [("a", 7), ("b", 8)]
 
 
+def test_lossy_type_change_stops_before_any_write(spark, scratch, tmp_path):
+    days = [dt.date(2025, 4, 1), dt.date(2025, 4, 2)]
+    deliver(tmp_path, days[0], "Tyres", "ID|SIZE\na|7\n")
+    deliver(tmp_path, days[1], "Tyres", "ID|SIZE|BRANDNEW\nb|7.1234|1\n")
+    files, lines = read_text_landing(spark, str(tmp_path))
+    with pytest.raises(SchemaGateError, match="SIZE"):
+        require_compatible(compare_layout(spark, [("ID", "string"), ("SIZE", "decimal(12,4)")], {"ID": "string", "SIZE": "decimal(12,2)"}))
+    status = {}
+    for day, kind in zip(days, ("decimal(12,2)", "decimal(12,4)")):
+        status |= load_history(files, lines, "TYRES", [("ID", "string"), ("SIZE", kind)], f"{scratch}/hist", f"{scratch}/raw",
+                               dates=[day], root=resolved_root(spark, str(tmp_path)))
+    assert status == {days[0]: "LOADED", days[1]: "lossy type change in columns: ['SIZE']"}
+    kept = read_snapshot(spark, f"{scratch}/hist")
+    assert [(r.ID, r.SIZE) for r in kept.collect()] == [("a", 7)] and "BRANDNEW" not in kept.columns
+
+
 def test_backfill_stops_at_its_end(spark):
     rows = spark.createDataFrame([("k", dt.date(2025, 4, 28)), ("k", dt.date(2025, 5, 5))], "K string, CALC_DT date")
     days = [r.CALC_DT.day for r in backfill(rows, "K", "2025-04-30").orderBy("CALC_DT").collect()]
