@@ -9,6 +9,7 @@ combined table.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -287,3 +288,73 @@ SELECT CALC_DT, CAST(count(*) AS BIGINT) AS ROWS_BEFORE,
        CAST(count(DISTINCT (ASSET_ID, FLEETCO_ID, doc)) AS BIGINT) AS ROWS_AFTER
 FROM j GROUP BY CALC_DT
 """
+
+
+PREVIEW_ROWS = 5
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first combined documents of the latest date, the same ones on every run.
+
+    Ordered by everything that is shown, so ties are between equal rows. Spark keeps the
+    first rows of each task and never sorts the whole.
+    """
+    docs = combine_documents(*load_lease_inputs(spark, folder, [COMBINE_DATE]), COMBINE_RUN_TS)
+    shown = docs.select("ASSET_ID", F.col("ASSET_JSON.ASSET_DATA.ASSETNUMBER").alias("ASSET_NUMBER"),
+                        F.col("ASSET_JSON.CLIENT_DATA.CLIENTNAME").alias("CLIENT_NAME"),
+                        F.col("ASSET_JSON.LEASE_DATA.CONTRACTNUMBER").alias("CONTRACT_NUMBER"),
+                        F.size("RECV_JSON").cast("int").alias("RECEIVABLES_COUNT"))
+    order = ["ASSET_ID", "CLIENT_NAME", "CONTRACT_NUMBER", "RECEIVABLES_COUNT"]
+    return shown.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(PREVIEW_ROWS)
+
+
+PREVIEW_SQL = """
+WITH a AS (SELECT * FROM fleet_assets JOIN lender_lookup ON LENDERCODE = FLEETCO_ID_INPUT AND CALC_DT BETWEEN START_DT AND END_DT
+           WHERE CALC_DT = DATE '2025-04-30'),
+c AS (SELECT * FROM fleet_clients WHERE CALC_DT = DATE '2025-04-30'), l AS (SELECT * FROM fleet_leases WHERE CALC_DT = DATE '2025-04-30'),
+docs AS (SELECT DISTINCT a, c, l, a.ASSETNUMBER AS n, a.CLIENTNUMBER AS k, c.CLIENTNAME AS name, l.CONTRACTNUMBER AS contract
+         FROM a LEFT JOIN c ON a.CLIENTNUMBER = c.CLIENTID LEFT JOIN l ON a.ASSETNUMBER = l.ASSETNUMBER AND a.CLIENTNUMBER = l.CLIENTNUMBER)
+SELECT n, n, name, contract, (SELECT count(*) FROM open_invoices AS i WHERE i.CALC_DT = DATE '2025-04-30'
+    AND i.ASSETNUMBER = TRY_CAST(n AS BIGINT) AND i.CLIENTNUMBER = TRY_CAST(k AS BIGINT)) AS lines
+FROM docs ORDER BY n NULLS FIRST, name NULLS FIRST, contract NULLS FIRST, lines LIMIT 5
+"""
+
+#: A load of one date should take less.
+LIMIT_SECONDS = 300
+REBUILD_SCHEMA = ("CALC_DT date, DOCUMENTS bigint, DROPPED_ASSETS bigint, UNPLACED_LINES bigint, STARTED_AT timestamp_ntz, "
+                  "ELAPSED_SECONDS bigint, WITHIN_LIMIT boolean")
+
+
+def left_out(spark: SparkSession, folder: str, target: str, calc_dt) -> tuple[int, int]:
+    """Assets of a date without a stored document, and invoice lines that stand in none."""
+    key = ["ASSETNUMBER", "CLIENTNUMBER"]
+    stored = read_snapshot(spark, target, calc_dt).select(
+        *[F.variant_get("ASSET_JSON", f"$.ASSET_DATA.{c}", "string").alias(f"_{c}") for c in key]).distinct()
+    assets, _, _, invoices, _ = load_lease_inputs(spark, folder, [calc_dt])
+    same = F.lit(True)
+    for c in key:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    dropped = assets.select(*key).distinct().join(stored, same, "left_anti").count()
+    numbers = stored.select(*[exact_integer(F.col(f"_{c}")).alias(f"_{c}") for c in key]).distinct()
+    lines = invoices.select(*[exact_integer(F.col(c)).alias(c) for c in key])
+    unplaced = lines.join(numbers, [F.col(c) == F.col(f"_{c}") for c in key], "left_anti").count()
+    return dropped, unplaced
+
+
+def rebuild_documents(spark: SparkSession, folder: str, target: str, dates=None) -> DataFrame:
+    """Store the combined documents of every snapshot date in place of earlier ones; one log row per date."""
+    if dates is None:
+        dates = [r[0] for r in read_table(spark, folder, "fleet_assets").select("CALC_DT").distinct().orderBy("CALC_DT").collect()]
+    log = []
+    for day in dates:
+        started, clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.monotonic()
+        written = combine_into(spark, folder, target, day, started)
+        seconds = int(time.monotonic() - clock)
+        log.append((day, written, *left_out(spark, folder, target, day), started, seconds, seconds < LIMIT_SECONDS))
+    return spark.createDataFrame(log, REBUILD_SCHEMA)
+
+
+def all_combined_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of rebuilding the combined table for all dates."""
+    from fleetsnap.session import work_dir
+    return rebuild_documents(spark, folder, work_dir(spark, "combined"))

@@ -34,12 +34,11 @@ def vehicle_not_in(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("TARGET_DT", "CALC_DT", "ASSET_ID", "MAKE", "MONTHS_IN_SERVICE_NUM")
 
 
-def client_snapshots(lines: DataFrame) -> DataFrame:
-    """A full snapshot of client ratings per delivery date, from the lines of their delta files.
+def client_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Client rating rows from the lines of their delta files, and the dates (CALC_DT) that give a snapshot.
 
     Values stay text and columns match by header name. A date without any header,
-    or with a line that doesn't fit its header, gets no snapshot. Rows without a
-    FLEET_ID appear on their own date only.
+    or with a line that doesn't fit its header, gives none.
     """
     date = folder_date(F.col("FILE_PATH")).alias("CALC_DT")
     lines = lines.where(feed_name(F.col("FILE_PATH")) == "FLEET_CLIENT_DATA")
@@ -51,6 +50,12 @@ def client_snapshots(lines: DataFrame) -> DataFrame:
         return F.nullif(F.get("FIELDS", (F.array_position("NAMES", name) - 1).cast("int")), F.lit("")).alias(name)
 
     rows = split.select(date, *map(field, CLIENT_COLUMNS)).join(dates, "CALC_DT", "left_semi")
+    return rows, dates
+
+
+def client_snapshots(lines: DataFrame) -> DataFrame:
+    """A full snapshot of client ratings per delivery date; rows without a FLEET_ID appear on their own date only."""
+    rows, dates = client_deliveries(lines)
     return carry_until(rows, "FLEET_ID", F.lit(False), dates=dates).unionByName(rows.where("FLEET_ID IS NULL"))
 
 

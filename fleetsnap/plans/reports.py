@@ -364,3 +364,43 @@ SELECT CALC_DT, CAST(date_trunc('month', CASE WHEN TERMINATIONDATE <> DATE '1900
        CAST(coalesce(sum(RESIDUALVALUE), 0) AS DECIMAL(20,2)) AS RESIDUAL_VALUE
 FROM fleet_leases GROUP BY ALL
 """
+
+
+LARGEST = 10
+
+
+def client_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest client groups by book value in each funding entity's pool, with their share of it."""
+    t = lambda n: read_table(spark, folder, n)
+    asset, pool = ["CALC_DT", "ASSETNUMBER", "CLIENTNUMBER"], ["CALC_DT", "FLEETCO_ENTITY"]
+    pooled = effective_join(t("fleet_assets").select(*asset, "LENDERCODE").distinct(), t("lender_lookup"), "LENDERCODE",
+                            "FLEETCO_ID_INPUT").select(*asset, "FLEETCO_ENTITY").distinct()
+    value = F.coalesce("REMAININGBOOKVALUE", F.lit(0).cast("decimal(14,2)"))
+    books = (t("fleet_leases").select(*asset, "CONTRACTNUMBER", "REMAININGBOOKVALUE").distinct()
+             .groupBy(*asset).agg(F.sum(value).alias("BOOK_VALUE")))
+    tops = client_parents(spark, folder).select("CALC_DT", F.col("CLIENTID").alias("CLIENTNUMBER"), "TOP_CLIENTID")
+    groups = (pooled.join(books, asset).join(tops, ["CALC_DT", "CLIENTNUMBER"], "left")
+              .groupBy(*pool, F.coalesce("TOP_CLIENTID", "CLIENTNUMBER").alias("CLIENT_GROUP"))
+              .agg(F.sum("BOOK_VALUE").cast("decimal(18,2)").alias("BOOK_VALUE")))
+    totals = groups.groupBy(F.col("CALC_DT").alias("_D"), F.col("FLEETCO_ENTITY").alias("_E")).agg(F.sum("BOOK_VALUE").alias("_ALL"))
+    largest = groups.withColumn("POSITION", F.rank().over(Window.partitionBy(*pool).orderBy(F.desc("BOOK_VALUE"))))
+    share = F.try_divide(F.col("BOOK_VALUE").cast("double"), F.col("_ALL").cast("double"))
+    return (largest.where((F.col("POSITION") <= LARGEST) & (F.col("BOOK_VALUE") > 0))
+            .join(totals, (F.col("CALC_DT") == F.col("_D")) & F.col("FLEETCO_ENTITY").eqNullSafe(F.col("_E")))
+            .select(*pool, "CLIENT_GROUP", "POSITION", "BOOK_VALUE", share.alias("SHARE")))
+
+
+CLIENT_CONCENTRATION_SQL = """
+WITH RECURSIVE nodes AS (SELECT CALC_DT AS d, CLIENTID AS c, min(PARENTCLIENTID) AS p FROM fleet_clients WHERE CLIENTID IS NOT NULL GROUP BY ALL),
+walk AS (SELECT d, c, c AS seen, 0 AS depth FROM nodes
+         UNION ALL SELECT w.d, w.c, n.p, depth + 1 FROM walk AS w JOIN nodes AS n ON n.d = w.d AND n.c = w.seen JOIN nodes AS up ON up.d = n.d AND up.c = n.p
+         WHERE n.p <> n.c AND depth < 60),
+tops AS (SELECT d, c, CASE WHEN max(depth) < 60 THEN arg_max(seen, depth) END AS top FROM walk GROUP BY ALL),
+pooled AS (SELECT DISTINCT CALC_DT AS d, ASSETNUMBER AS a, CLIENTNUMBER AS c, FLEETCO_ENTITY AS e FROM fleet_assets
+           JOIN lender_lookup ON LENDERCODE = FLEETCO_ID_INPUT AND CALC_DT BETWEEN START_DT AND END_DT),
+books AS (SELECT d, a, c, sum(coalesce(v, 0)) AS v FROM (SELECT DISTINCT CALC_DT AS d, ASSETNUMBER AS a, CLIENTNUMBER AS c,
+            CONTRACTNUMBER, REMAININGBOOKVALUE AS v FROM fleet_leases) GROUP BY ALL),
+sums AS (SELECT d, e, coalesce(top, c) AS g, sum(v) AS v FROM pooled JOIN books USING (d, a, c) LEFT JOIN tops USING (d, c) GROUP BY ALL)
+SELECT d, e, g, rank() OVER w AS pos, v, CAST(v AS DOUBLE) / CAST(sum(v) OVER (PARTITION BY d, e) AS DOUBLE) FROM sums
+WINDOW w AS (PARTITION BY d, e ORDER BY v DESC) QUALIFY pos <= 10 AND v > 0
+"""

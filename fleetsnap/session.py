@@ -43,6 +43,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """
     builder = SparkSession.builder.master(master).appName("fleetsnap")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.scheduler.mode", "FAIR")  # feeds that load at the same time share the cluster
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if checkpoint_dir:

@@ -1,13 +1,9 @@
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["lender_lookup", "feed_registry", "type_overrides", "load_specs", "spec_variables", "fleet_clients",
-          "fleet_assets", "fleet_leases", "open_invoices", "vehicle_deltas", "leased_vehicle_deltas",
-          "landing_files", "landing_lines"]
-
-
 def norm(v):
     if v is None:
         return "NULL"
@@ -26,6 +22,6 @@ def canon(rows):
 
 def duck(folder, sql):
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
