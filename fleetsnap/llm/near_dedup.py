@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsnap.llm.components import components
+from fleetsnap.llm.memory import Remembered
 from fleetsnap.llm.storage import stored
 from fleetsnap.sources.tables import read_table
 
@@ -40,16 +41,14 @@ SKETCH_AGREES = 165
 SHARP = 2048
 #: Of these bits a pair at 75 % similarity differs in 256 on average, and in more than this a few times in a million.
 SHARP_DIFFERS = 326
-REMEMBERED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
+class WordHashes(Remembered):
     """64-bit hashes of words, worked out when first asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
+        return self.keep(word, int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
 
 
 @functools.lru_cache(maxsize=1)
@@ -72,8 +71,7 @@ def shingle_set(text: str) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     known = word_hashes()
-    if len(known) > REMEMBERED:
-        known.clear()
+    known.make_room()
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(WORDS, len(words))
     rolled = np.full(len(words) - width + 1, width, np.uint64)
@@ -135,6 +133,7 @@ def by_text(docs: DataFrame, schema: str, values: Callable[[np.ndarray], tuple])
                 rows = [values(shingle_set(text.as_py())) for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))], names)
+        word_hashes().clear()
 
     texts = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     fields = [field.split(" ") for field in schema.split(", ")]

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetsnap.llm.memory import Remembered
 from fleetsnap.llm.storage import stored
 from fleetsnap.sources.tables import read_table
 
@@ -30,7 +31,6 @@ SEQUENCE = 4096
 END_ID = 2
 #: Pieces of one length are ranked in groups of about this many rows.
 RANKED_TOGETHER = 400
-REMEMBERED = 700_000
 ID_BYTES = 4
 MARKS = {b".", b",", b"!", b"?", b";", b":"}
 
@@ -43,15 +43,14 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.words: dict[bytes, bytes] = {}
+        self.words = Remembered()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             data = text.encode("utf-8")
             # The vocabulary is lower case; only its special tokens are looked for as written.
             words = (data if b"<|" in data else data.lower()).split()
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
+            self.words.make_room()
             if new := [w for w in {*words} if w not in self.words]:
                 self.learn(new)
             yield b"".join(map(self.words.__getitem__, words))
@@ -62,8 +61,10 @@ class Encoder:
         ask = list({*new}.difference(marked).union(*((w[:-1], w[-1:]) for w in marked)) - {b""})
         ask = [w for w in ask if w not in self.words]
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in ask], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(ask, found))
-        self.words.update((w, self.words[w[:-1]] + self.words[w[-1:]]) for w in marked)
+        for w, e in zip(ask, found):
+            self.words.keep(w, np.array(e.ids, "<u4").tobytes(), ID_BYTES * len(e.ids))
+        for w in marked:
+            self.words.keep(w, ids := self.words[w[:-1]] + self.words[w[-1:]], len(ids))
 
 
 @functools.lru_cache(maxsize=1)
@@ -99,6 +100,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, sequence: int = SEQUENCE
             columns = [pa.array(column, pa.int64()) for column in zip(*values)] or [pa.array([], pa.int64())] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        words.words.clear()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()

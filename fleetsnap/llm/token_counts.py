@@ -18,12 +18,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsnap.llm.memory import Remembered
 from fleetsnap.sources.tables import read_table
 
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACE_RUN = regex.compile(r" \s")
-REMEMBERED = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -62,7 +62,7 @@ def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return n - merges
 
 
-class Lengths(dict):
+class Lengths(Remembered):
     """Token counts by pre-token, worked out when first asked for."""
 
     def __init__(self, ranks: dict[tuple[str, str], int]):
@@ -71,11 +71,10 @@ class Lengths(dict):
 
     def __missing__(self, pre_token: str) -> int:
         symbols = [self.symbols[b] for b in pre_token.encode("utf-8", "surrogatepass")]
-        self[pre_token] = count = merged_length(symbols, self.ranks)
-        return count
+        return self.keep(pre_token, merged_length(symbols, self.ranks))
 
 
-class Words(dict):
+class Words(Remembered):
     """Token counts of a space and the text up to the next one."""
 
     def __init__(self, lengths: Lengths):
@@ -83,8 +82,7 @@ class Words(dict):
         self.lengths = lengths
 
     def __missing__(self, word: str) -> int:
-        self[word] = count = sum(map(self.lengths.__getitem__, PRE_TOKEN.findall(" " + word)))
-        return count
+        return self.keep(word, sum(map(self.lengths.__getitem__, PRE_TOKEN.findall(" " + word))))
 
 
 class Counter:
@@ -112,11 +110,12 @@ class Counter:
         first, *words = text.split(" ")
         return sum(map(self.lengths.__getitem__, PRE_TOKEN.findall(first))) + sum(map(self.words.__getitem__, words))
 
-    def forget(self) -> None:
+    def forget(self, all_words: bool = False) -> None:
         """Keep the memory of a worker bounded."""
         for memory in (self.lengths, self.words):
-            if len(memory) > REMEMBERED:
+            if all_words:
                 memory.clear()
+            memory.make_room()
 
 
 @functools.lru_cache(maxsize=1)
@@ -145,6 +144,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024, id_co
                 tokens.forget()
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])
+        tokens.forget(all_words=True)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
