@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsnap.llm.components import components
-from fleetsnap.llm.memory import Remembered
+from fleetsnap.llm.memory import Remembered, use_only
 from fleetsnap.llm.storage import stored
 from fleetsnap.sources.tables import read_table
 
@@ -127,13 +127,13 @@ def by_text(docs: DataFrame, schema: str, values: Callable[[np.ndarray], tuple])
     """``doc_id`` and, from each text's shingle set, the values of the other columns."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only(word_hashes())
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 rows = [values(shingle_set(text.as_py())) for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))], names)
-        word_hashes().clear()
 
     texts = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     fields = [field.split(" ") for field in schema.split(", ")]

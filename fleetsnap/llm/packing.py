@@ -14,8 +14,9 @@ import functools
 import heapq
 import os
 import zlib
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetsnap.llm.memory import Remembered
+from fleetsnap.llm.memory import Remembered, use_only
 from fleetsnap.llm.storage import stored
 from fleetsnap.sources.tables import read_table
 
@@ -32,6 +33,8 @@ END_ID = 2
 #: Pieces of one length are ranked in groups of about this many rows.
 RANKED_TOGETHER = 400
 ID_BYTES = 4
+#: Encoding a word costs much more than keeping it.
+REMEMBERED_BYTES = 130_000_000
 MARKS = {b".", b",", b"!", b"?", b";", b":"}
 
 
@@ -43,9 +46,9 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.words = Remembered()
+        self.words = Remembered(REMEMBERED_BYTES)
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         for text in texts:
             data = text.encode("utf-8")
             # The vocabulary is lower case; only its special tokens are looked for as written.
@@ -61,10 +64,8 @@ class Encoder:
         ask = list({*new}.difference(marked).union(*((w[:-1], w[-1:]) for w in marked)) - {b""})
         ask = [w for w in ask if w not in self.words]
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in ask], add_special_tokens=False)
-        for w, e in zip(ask, found):
-            self.words.keep(w, np.array(e.ids, "<u4").tobytes(), ID_BYTES * len(e.ids))
-        for w in marked:
-            self.words.keep(w, ids := self.words[w[:-1]] + self.words[w[-1:]], len(ids))
+        self.words.keep_all(ask, [array("I", e.ids).tobytes() for e in found])
+        self.words.keep_all(marked, [self.words[w[:-1]] + self.words[w[-1:]] for w in marked])
 
 
 @functools.lru_cache(maxsize=1)
@@ -87,6 +88,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, sequence: int = SEQUENCE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary.value)
+        use_only(words.words)
         for batch in batches:
             rows, values = [], []
             texts = (text.as_py() for text in batch.column(1))
@@ -100,7 +102,6 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, sequence: int = SEQUENCE
             columns = [pa.array(column, pa.int64()) for column in zip(*values)] or [pa.array([], pa.int64())] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-        words.words.clear()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsnap.llm.memory import Remembered
+from fleetsnap.llm.memory import Remembered, use_only
 from fleetsnap.sources.tables import read_table
 
 PRE_TOKEN = regex.compile(
@@ -110,11 +110,9 @@ class Counter:
         first, *words = text.split(" ")
         return sum(map(self.lengths.__getitem__, PRE_TOKEN.findall(first))) + sum(map(self.words.__getitem__, words))
 
-    def forget(self, all_words: bool = False) -> None:
+    def forget(self) -> None:
         """Keep the memory of a worker bounded."""
         for memory in (self.lengths, self.words):
-            if all_words:
-                memory.clear()
             memory.make_room()
 
 
@@ -137,6 +135,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024, id_co
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = counter(vocabulary.value)
+        use_only(tokens.lengths, tokens.words)
         for batch in batches:
             counts = []
             for text in batch.column(2):
@@ -144,7 +143,6 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024, id_co
                 tokens.forget()
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])
-        tokens.forget(all_words=True)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from fleetsnap.llm.memory import Remembered, use_only
 from fleetsnap.llm.packing import Encoder, pack_documents, packing_patterns
 from fleetsnap.llm.token_counts import Counter, count_tokens
 
@@ -74,3 +75,14 @@ def test_patterns_hold_the_whole_histogram(histogram):
         for length in lengths:
             placed[length] = placed.get(length, 0) + count
     assert placed == histogram
+
+
+def test_remembered_words_stay_within_their_bytes():
+    first, second = Remembered(5000), Remembered(5000)
+    for i in range(100):
+        first.make_room()
+        first.keep(f"word{i}", i)
+        assert first.taken < 5400 and first[f"word{i}"] == i
+    second.keep("kept", 1)
+    use_only(second)
+    assert not first and first.taken == 0 and second == {"kept": 1}
