@@ -19,7 +19,9 @@ ROUNDS = 8
 #: For trying things out; real jobs pass a secret of their own.
 EXAMPLE_KEY = "example key"
 
-EMAIL = r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: At most 64 characters stand before the @ and 127 labels after it, so a long text without breaks is read once.
+EMAIL = (r"(?<![A-Za-z0-9_%+-])(?=[A-Za-z0-9_%+.-]{1,64}+@)[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+"
+         r"@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,126}\.[A-Za-z]{2,63}")
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 US_DATE = r"(?<![\d/])(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d(?![\d/])"
@@ -43,12 +45,13 @@ INTERNATIONAL = r"(?<![\d+])\+(?:" + "|".join(
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 KINDS = {"email": EMAIL, "ip_address": ADDRESS, "iso_date": ISO_DATE, "us_date": US_DATE, "day_first_date": DAY_FIRST_DATE, "dotted_date": DOTTED_DATE,
          "social_security": SOCIAL, "phone": PHONE, "international": INTERNATIONAL, "card": CARD}
-DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "us_date": "MM/dd/yyyy", "dotted_date": "dd.MM.yyyy"}
+DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "us_date": "MM/dd/yyyy", "day_first_date": "dd/MM/yyyy", "dotted_date": "dd.MM.yyyy"}
 ANY = "|".join(KINDS.values())
 #: The calendar repeats every 28 years between 1901 and 2099; a date moves within its 28 years.
-FIRST_YEAR, CYCLE_YEARS, CYCLE_DAYS = 1901, 28, (21, 487)
-#: Days after the 12th of their month in 28 years; only these show that a slash date has the day first.
-LATE_DAYS = (59, 105)
+FIRST_YEAR, CYCLE_YEARS = 1901, 28
+#: Days up to the 12th of their month in 28 years, and days after it. Only a day after the 12th shows that a slash date
+#: has the day first, so both sorts keep to themselves in every format, and a date has one pseudonym however it is written.
+EARLY_DAYS, LATE_DAYS = (63, 64), (59, 105)
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -87,33 +90,32 @@ def refilled(template: Column, new_digits: Column) -> Column:
 
 
 def new_date(value: Column, pattern: str, key: str) -> Column:
-    """Another day of the same 28-year calendar cycle; not a real date: unchanged."""
-    def moved(day: Column) -> Column:
-        cycle = F.floor((F.year(day) - FIRST_YEAR) / CYCLE_YEARS).cast("int")
-        first = F.make_date(cycle * CYCLE_YEARS + FIRST_YEAR, F.lit(1), F.lit(1))
-        return let(first, lambda start: F.date_format(F.date_add(start, permuted(
-            F.datediff(day, start).cast("long"), *CYCLE_DAYS, key, "date").cast("int")), pattern))
-    day = F.try_to_date(value, pattern)
-    return let(day, lambda d: F.when(d.isNull() | ~F.year(d).between(FIRST_YEAR, 2096), value).otherwise(moved(d)))
+    """Another day of the same 28 years, on the same side of the 12th of its month; not a real date: unchanged."""
+    def late_before(first: Column, month: Column) -> Column:
+        return F.datediff(F.add_months(first, month), first) - month * 12
+
+    def early(first: Column, month: Column, day: Column) -> Column:
+        number = permuted((month * 12 + F.day(day) - 1).cast("long"), *EARLY_DAYS, key, "early date").cast("int")
+        return let(number, lambda n: F.date_add(F.add_months(first, F.floor(n / 12).cast("int")), F.pmod(n, F.lit(12))))
+
+    def late(first: Column, month: Column, day: Column) -> Column:
+        number = permuted((late_before(first, month) + F.day(day) - 13).cast("long"), *LATE_DAYS, key, "late date").cast("int")
 
+        def dated(n: Column) -> Column:
+            near = F.floor(n * (CYCLE_YEARS * 12) / (LATE_DAYS[0] * LATE_DAYS[1])).cast("int")
+            months = F.filter(F.sequence(F.greatest(near - 2, F.lit(0)), near + 2), lambda m: late_before(first, m) <= n)
+            return let(F.array_max(months), lambda m: F.date_add(F.add_months(first, m), n - late_before(first, m) + 12))
+        return let(number, dated)
 
-def new_day_first_date(value: Column, key: str) -> Column:
-    """Another day after the 12th of its month, in the same 28 years; not a real date: unchanged."""
     def moved(day: Column) -> Column:
         start = F.make_date(F.floor((F.year(day) - FIRST_YEAR) / CYCLE_YEARS).cast("int") * CYCLE_YEARS + FIRST_YEAR, F.lit(1), F.lit(1))
-        def late_before(first: Column, month: Column) -> Column:
-            return F.datediff(F.add_months(first, month), first) - month * 12
+
         def written(first: Column) -> Column:
             month = (F.year(day) - F.year(first)) * 12 + F.month(day) - 1
-            number = permuted((late_before(first, month) + F.day(day) - 13).cast("long"), *LATE_DAYS, key, "late date").cast("int")
-            def dated(n: Column) -> Column:
-                near = F.floor(n * (CYCLE_YEARS * 12) / (LATE_DAYS[0] * LATE_DAYS[1])).cast("int")
-                months = F.filter(F.sequence(F.greatest(near - 2, F.lit(0)), near + 2), lambda m: late_before(first, m) <= n)
-                return let(F.array_max(months), lambda m: F.date_format(F.date_add(
-                    F.add_months(first, m), n - late_before(first, m) + 12), "dd/MM/yyyy"))
-            return let(number, dated)
+            return F.date_format(F.when(F.day(day) > 12, late(first, month, day)).otherwise(early(first, month, day)), pattern)
         return let(start, written)
-    return let(F.try_to_date(value, "dd/MM/yyyy"), lambda d: F.when(d.isNull() | ~F.year(d).between(FIRST_YEAR, 2096), value).otherwise(moved(d)))
+
+    return let(F.try_to_date(value, pattern), lambda d: F.when(d.isNull() | ~F.year(d).between(FIRST_YEAR, 2096), value).otherwise(moved(d)))
 
 
 def new_card(value: Column, key: str) -> Column:
@@ -209,7 +211,6 @@ def pseudonym(value: Column, key: str) -> Column:
     chosen = F.when(whole("email"), new_email(value, key)).when(whole("ip_address"), new_address(value, key))
     for kind, pattern in DATE_FORMATS.items():
         chosen = chosen.when(whole(kind), new_date(value, pattern, key))
-    chosen = chosen.when(whole("day_first_date"), new_day_first_date(value, key))
     return (chosen.when(whole("social_security"), new_social(value, key)).when(whole("phone"), new_phone(value, key))
             .when(whole("international"), new_international(value, key)).otherwise(new_card(value, key)))
 
@@ -221,7 +222,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     valid US social security numbers, North American phone numbers, numbers after
     ``+`` and a country code with a length of that country, and card numbers with a
     right check digit. Slash dates are read month first where they can be. All other text stays as it is, also numbers
-    that only look alike. A NULL text stays NULL with 0 replaced; a column named
+    that only look alike and names of over 64 characters before an ``@``, which no address has. A NULL text stays NULL with 0 replaced; a column named
     ``replaced`` in the input is replaced.
     """
     text = F.col(text_col)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -54,6 +55,27 @@ def test_pseudonyms_of_other_countries(spark):
     assert {r.text for r in moved.collect()} == late
 
 
+def test_a_date_has_one_pseudonym_in_all_formats(spark):
+    rows = [("1980-12-31 31/12/1980 12/31/1980 31.12.1980",), ("2001-05-07 05/07/2001 07.05.2001",)]
+    for row in pseudonymise(spark.createDataFrame(rows, "text string"), "secret").collect():
+        first, *others = row.text.split()
+        day = dt.date.fromisoformat(first)
+        assert first not in rows[0][0] + rows[1][0]
+        assert {*others} <= {day.strftime(f) for f in ("%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y")}
+    days = {(dt.date(1957, 1, 1) + dt.timedelta(n)).isoformat() for n in range(10227)}
+    moved = pseudonymise(spark.createDataFrame([(d,) for d in days], "text string"), "secret")
+    assert {r.text for r in moved.collect()} == days
+
+
+def test_pseudonyms_in_long_texts_without_breaks(spark):
+    # Without a bound on what stands before an @, each of these would take hours.
+    texts = ["x" * 1_000_000, "x." * 500_000, "1" * 1_000_000, "1.a@" * 250_000, "a@" + "b." * 500_000, "x" * 1_000_000 + " jo.doe@mail.example"]
+    start = time.monotonic()
+    rows = pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), "secret").collect()
+    assert [r.replaced for r in rows] == [0, 0, 0, 0, 0, 1] and [r.text for r in rows[:5]] == texts[:5]
+    assert rows[5].text.endswith("@mail.example") and time.monotonic() - start < 60
+
+
 def test_neighbours_find_what_brute_force_finds(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 12)) * rng.uniform(0.5, 2, (600, 1))
@@ -103,6 +125,14 @@ def test_mix_keeps_all_rows_and_limits_repetition(spark):
     assert all(r["count"] <= 5000 for r in half) and mix(docs.limit(0)).count() == 0
 
 
+def test_mix_with_clashing_names_and_sources_without_tokens(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 200, "a").otherwise("b").alias("source"),
+                                   F.lit(7).alias("blocks"), F.lit(8).alias("uses"), F.lit("w").alias("text"))
+    rows = mix(docs, tokens=F.when(F.col("source") == "a", 3).otherwise(0))
+    assert rows.columns == [*docs.columns, "__pass", "__position"]
+    assert rows.select("doc_id").distinct().count() == 300 and rows.where("blocks = 7 AND uses = 8").count() == rows.count()
+
+
 def test_licences(spark):
     texts = ["Some words.\nLicensed under the Apache License, Version 2.0.\nMore.", "Released under the MIT License.",
              "His driving license, version 2 of it, was released under a stone.", None, ""]
@@ -162,3 +192,6 @@ def test_revisits(spark):
     assert all(r.refers_to == 100 + (i - 100) // 700 * 700 for i, r in found.items() if i >= 100)
     assert resolve_revisits(table.limit(0)).count() == 0
     assert spark.range(1).select(canonical_url(F.lit("HTTP://WWW.Ex.org:80/A/?q=1#f"))).first()[0] == "ex.org/A/?q=1"
+    keys = spark.createDataFrame([(f"http://a.example/x{end}",) for end in ("", "/", "//", "?next=/b", "?next=/b/")], "url string")
+    assert [r[0] for r in keys.select(canonical_url(F.col("url"))).collect()] == [
+        "a.example/x"] * 3 + ["a.example/x?next=/b", "a.example/x?next=/b/"]
