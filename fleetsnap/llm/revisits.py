@@ -20,10 +20,11 @@ SPANS = 256
 
 
 def canonical_url(url: Column) -> Column:
-    """Scheme and a leading www. dropped, host in lower case, no default port, fragment or trailing slash."""
+    """Scheme and a leading www. dropped, host in lower case, no default port or fragment; a URL without query ends in no slash."""
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), "#.*$", ""), r"(?i)^[a-z][a-z0-9+.-]*://(?:www\.)?", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, "^[^/?]*", 0)), r":(?:80|443)$", "")
-    return F.concat(host, F.regexp_replace(F.regexp_extract(bare, "^[^/?]*(.*)$", 1), r"/+$", ""))
+    rest = F.regexp_extract(bare, "^[^/?]*(.*)$", 1)
+    return F.concat(host, F.when(rest.contains("?"), rest).otherwise(F.regexp_replace(rest, "(?<!/)/++$", "")))
 
 
 def lower_headers(headers: Column) -> Column:
