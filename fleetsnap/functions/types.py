@@ -57,6 +57,11 @@ def value_shapes(v: Column) -> list[Column]:
     ]
 
 
+def merged_states() -> list[Column]:
+    """Partial results of :func:`inference_aggs` merged, in the same order."""
+    return [F.sum("_values"), F.bool_and("_num"), F.max("_frac"), F.max("_int"), F.bool_and("_date"), F.bool_and("_ts")]
+
+
 def inference_aggs(merge: bool = False) -> list[Column]:
     """Per-column aggregates from which :func:`inferred_type` decides a type.
 
@@ -66,9 +71,7 @@ def inference_aggs(merge: bool = False) -> list[Column]:
     partial results.
     """
     if merge:
-        return [F.sum("_values").alias("_values"), F.bool_and("_num").alias("_num"),
-                F.max("_frac").alias("_frac"), F.max("_int").alias("_int"),
-                F.bool_and("_date").alias("_date"), F.bool_and("_ts").alias("_ts")]
+        return [a.alias(c) for a, c in zip(merged_states(), ("_values", "_num", "_frac", "_int", "_date", "_ts"))]
     col = F.col
     has = col("_has")
     return [
@@ -152,6 +155,11 @@ def spark_type(t: str) -> str:
     return "string" if re.fullmatch(r"(?:var)?char\(\d+\)", t.lower()) else t.lower()
 
 
+def with_room(t: str) -> str:
+    """The type that a history gives a new column: numbers may grow to the most digits there are."""
+    return re.sub(r"^decimal\(\d+,", "decimal(38,", spark_type(t))
+
+
 def warehouse_type(text: Column, keep_varchar: bool = False) -> Column:
     """Warehouse spelling to a Spark type string.
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsnap.functions.types import (compatibility, convert, fits, inference_aggs, inferred_type,
+from fleetsnap.functions.types import (compatibility, convert, fits, inference_aggs, inferred_type, merged_states,
                                        spark_type, value_shapes, warehouse_type)
+from fleetsnap.operators.sinks import replace_partitions
 from fleetsnap.sources.landing import headers, parse_lines, split_lines, with_feed
 
 
@@ -25,6 +26,30 @@ def column_order(lines: DataFrame, group_cols: list[str]) -> DataFrame:
     return first.withColumn("POSITION", F.row_number().over(w).cast("int")).drop("_first")
 
 
+def file_type_states(lines: DataFrame) -> DataFrame:
+    """What the values of each file's columns have in common, small enough to keep and ready to merge."""
+    parsed = parse_lines(lines).select("FILE_PATH", "COLUMN_NAME", *value_shapes(F.col("VALUE")))
+    return parsed.groupBy("FILE_PATH", "COLUMN_NAME").agg(*inference_aggs())
+
+
+def store_type_states(lines: DataFrame, path: str) -> None:
+    """Keep the type states of whole deliveries, in place of older ones of the same dates."""
+    replace_partitions(with_feed(file_type_states(lines)).withColumnRenamed("FOLDER_DT", "CALC_DT"), path)
+
+
+def types_to_date(states: DataFrame) -> DataFrame:
+    """Per delivery and column, the type that its own values need, and the one that all values up to then need.
+
+    Works on stored states alone: no file is read again when another is added.
+    """
+    keys = ["BASE_NAME", "CALC_DT", "COLUMN_NAME"]
+    parts = ["_values", "_num", "_frac", "_int", "_date", "_ts"]
+    own = states.groupBy(*keys).agg(*inference_aggs(merge=True)).withColumn("DELIVERED_TYPE", inferred_type())
+    so_far = Window.partitionBy("BASE_NAME", "COLUMN_NAME").orderBy("CALC_DT")
+    merged = own.select(*keys, "DELIVERED_TYPE", *[a.over(so_far).alias(c) for a, c in zip(merged_states(), parts)])
+    return merged.select(*keys, "DELIVERED_TYPE", inferred_type().alias("TYPE_TO_DATE"))
+
+
 def infer_types(lines: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Inferred type of every column of every delivery, from all of its values.
 
@@ -34,8 +59,7 @@ def infer_types(lines: DataFrame, group_cols: list[str] | None = None) -> DataFr
     group_cols = group_cols or ["BASE_NAME", "CALC_DT"]
     # Shapes once per value, partial results per file, then feed names on the
     # small per-file result and a merge per delivery.
-    parsed = parse_lines(lines).select("FILE_PATH", "COLUMN_NAME", *value_shapes(F.col("VALUE")))
-    per_file = parsed.groupBy("FILE_PATH", "COLUMN_NAME").agg(*inference_aggs())
+    per_file = file_type_states(lines)
     if group_cols == ["FILE_PATH"]:
         agg = per_file
     else:

@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from fleetsnap.functions.names import folder_date, landing_folder
-from fleetsnap.functions.types import compatibility, fits, is_number, spark_type, warehouse_type
+from fleetsnap.functions.types import compatibility, fits, is_number, spark_type, warehouse_type, with_room
 from fleetsnap.operators.quality import column_value_checks
-from fleetsnap.operators.schema import (apply_overrides, drift, infer_types, text_rows, typed_rows,
-                                        validation)
+from fleetsnap.operators.schema import (apply_overrides, drift, infer_types, store_type_states, text_rows, typed_rows,
+                                        types_to_date, validation)
 from fleetsnap.operators.sinks import append_by_name, create_empty, replace_partitions
 from fleetsnap.session import materialize, work_dir
 from fleetsnap.sources.landing import (feed_names, file_groups, manifest, parse_lines, probe_files,
@@ -101,6 +102,14 @@ def delivery_types(spark: SparkSession, folder: str) -> DataFrame:
     return infer_types(lines)
 
 
+def feed_types_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types that fit all deliveries of a feed so far, from a small stored state for each file."""
+    _, lines = _landing(spark, folder)
+    path = work_dir(spark, "type-states")
+    store_type_states(lines, path)
+    return types_to_date(read_snapshot(spark, path))
+
+
 def overridden_types(spark: SparkSession, folder: str) -> DataFrame:
     """Inferred types replaced by the overrides in force on each delivery date."""
     _, lines = _landing(spark, folder)
@@ -410,11 +419,13 @@ def load_history(files: DataFrame, lines: DataFrame, base: str, layout, hist_pat
             df = typed_delivery(day_lines, lay, heads)
             df.write.mode("overwrite").parquet(raw_table_path(raw_root, base, d))
             raw = spark.read.parquet(raw_table_path(raw_root, base, d))
-            replace_partitions(raw.withColumn("CALC_DT", as_date(d)).select("CALC_DT", *raw.columns),
+            kinds = dict(lay)
+            snap = raw.withColumns({c: F.col(c).cast(with_room(kinds[c])) for c in extra if c.upper() not in known})
+            replace_partitions(snap.withColumn("CALC_DT", as_date(d)).select("CALC_DT", *raw.columns),
                                hist_path, clear_dates=[d])
             status[d] = "LOADED"
-        except (DeliveryError, SchemaGateError) as e:
-            status[d] = str(e)
+        except (DeliveryError, SchemaGateError, PySparkException) as e:
+            status[d] = str(e).partition("\n")[0]
     return status
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetsnap.operators.checksums import differing_rows, write_checked
+from fleetsnap.operators.history import backfill
 from fleetsnap.operators.intervals import apply_deliveries, join_in_force, row_prints, state
+from fleetsnap.plans.history import HISTORY_END
 from fleetsnap.plans.movements import vehicle_feed
 from fleetsnap.session import work_dir
 from fleetsnap.sources.tables import read_snapshot, read_table
@@ -67,6 +70,34 @@ def stale_snapshots(spark: SparkSession, folder: str) -> DataFrame:
         F.col("stored.CALC_DT").alias("STORED_DT"), F.col("right.CALC_DT").alias("RIGHT_DT"))
 
 
+def history_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a rebuild of the daily vehicle history takes out or puts in.
+
+    The stored history knows the deliveries that came in time, the rebuild all of them.
+    Both are kept with checksums, so only the parts that late deliveries changed are compared.
+    """
+    feed = vehicle_feed(spark, folder)
+    root = work_dir(spark, "vehicle-histories")
+    for name, rows in (("stored", feed.where(in_time())), ("rebuilt", feed)):
+        write_checked(backfill(rows.drop("RECEIVED_TS"), KEY, HISTORY_END), f"{root}/{name}", [KEY])
+    found = differing_rows(spark, f"{root}/stored", f"{root}/rebuilt")
+    return found.withColumnsRenamed({"LEFT_ROWS": "STORED_ROWS", "RIGHT_ROWS": "REBUILT_ROWS"}).select(
+        "CALC_DT", KEY, "VIN", "SOLD_DT", *TERMS, "STORED_ROWS", "REBUILT_ROWS")
+
+
+HISTORY_CORRECTIONS_SQL = """
+WITH feed AS (SELECT *, CAST(RECEIVED_TS AS DATE) <= CALC_DT + 1 AS in_time
+              FROM (FROM vehicle_deltas UNION ALL FROM leased_vehicle_deltas) WHERE ASSET_ID IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2025-04-01', DATE '2025-05-01', INTERVAL 1 DAY) t(d)),
+latest AS (SELECT d, ASSET_ID, max(CALC_DT) FILTER (in_time) AS stored_dt, max(CALC_DT) AS rebuilt_dt
+           FROM (SELECT DISTINCT ASSET_ID, CALC_DT, in_time FROM feed) JOIN days ON CALC_DT <= d GROUP BY ALL),
+shown AS (SELECT d, f.* EXCLUDE (CALC_DT, RECEIVED_TS, in_time), (f.CALC_DT = stored_dt AND in_time)::INT AS s, (f.CALC_DT = rebuilt_dt)::INT AS r
+          FROM latest JOIN feed AS f ON f.ASSET_ID = latest.ASSET_ID AND f.CALC_DT IN (stored_dt, rebuilt_dt)),
+counted AS (SELECT * EXCLUDE (s, r), coalesce(sum(s), 0) AS s, sum(r) AS r FROM shown GROUP BY ALL)
+SELECT d, ASSET_ID, VIN, SOLD_DT, INTEREST_RATE, FIXED_FLOAT, MANAGEMENT_FEE_AMT, GARAGESTATE, s, r FROM counted WHERE s <> r
+"""
+
+
 def asset_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset snapshot row with the terms of its VIN's latest vehicle delivery up to that date."""
     vin = F.nullif(F.upper(F.trim("VIN")), F.lit("")).alias("_VIN")
