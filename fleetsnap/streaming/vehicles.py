@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from fleetsnap.operators.history import as_of, backfill
 from fleetsnap.operators.sinks import replace_partitions
-from fleetsnap.sources.tables import path_exists, read_snapshot
+from fleetsnap.sources.tables import path_exists, read_snapshot, read_table
 from fleetsnap.session import materialize
+from fleetsnap.streaming.sales import arrivals
 
 
 def rebuild_from(deliveries: DataFrame, key: str, start, end, date_col: str = "CALC_DT",
@@ -78,13 +79,11 @@ def vehicle_stream_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle snapshots maintained from the delivery stream, read back after it drains."""
     from fleetsnap.plans.history import HISTORY_END, VEHICLE_KEY
     from fleetsnap.session import work_dir
-    path = f"{folder.rstrip('/')}/vehicle_deltas.parquet"
-    schema = spark.read.parquet(path).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", "vehicle_deltas.parquet").parquet(folder))
-    history = maintain_snapshots(stream, work_dir(spark, "vehicle_stream"), VEHICLE_KEY, HISTORY_END)
+    feed = read_table(spark, folder, "vehicle_deltas")
+    root = work_dir(spark, "vehicle_stream")
+    history = maintain_snapshots(arrivals(feed, f"{root}/arrivals"), root, VEHICLE_KEY, HISTORY_END)
     cols = ["CALC_DT", "RECEIVED_TS", "ASSET_ID", "MAKE", "MODEL", "INTEREST_RATE", "MANAGEMENT_FEE_AMT", "SOLD_DT",
             "MONTHS_IN_SERVICE_NUM", "VIN"]
     if not path_exists(spark, history):
-        return spark.createDataFrame([], spark.read.parquet(path).select(*cols).schema)
+        return spark.createDataFrame([], feed.select(*cols).schema)
     return read_snapshot(spark, history).select(*cols)

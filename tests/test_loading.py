@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetsnap.operators.history import backfill
 from fleetsnap.operators.mapping import SpecError, join_type
+from fleetsnap.operators.schema import infer_types, store_type_states, types_to_date
 from fleetsnap.operators.sinks import replace_partitions
 from fleetsnap.plans.ingest import Warehouse, ingest_folder
 from fleetsnap.plans.landing import SchemaGateError, compare_layout, load_history, require_compatible
 from fleetsnap.sources.landing import read_text_landing, resolved_root
 from fleetsnap.sources.tables import read_snapshot
+from fleetsnap.streaming.ingest import ingest_stream
 
 REGISTRY = "BASE_NAME string, DELTA_IND boolean, KEY_COLUMNS array<string>, TEMPLATE_DELTA_SQL string, DYNAMIC_RAW_IND boolean"
 OVERRIDES = ("SCHEMA_NAME string, TABLE_NAME string, COLUMN_NAME string, DATA_TYPE string, START_DT string, "
@@ -88,3 +90,60 @@ def test_partitioned_writes_make_few_files(spark, scratch):
     replace_partitions(rows, scratch)
     files = spark.read.parquet(scratch).select(F.input_file_name()).distinct().count()
     assert files == 10
+
+
+def test_new_number_columns_may_grow(spark, scratch, tmp_path):
+    days = [dt.date(2025, 4, 1), dt.date(2025, 4, 2)]
+    deliver(tmp_path, days[0], "Tyres", "ID|SIZE\na|7\n")
+    deliver(tmp_path, days[1], "Tyres", "ID|SIZE\nb|12345\n")
+    files, lines = read_text_landing(spark, str(tmp_path))
+    status = load_history(files, lines, "TYRES", [("ID", "string")], f"{scratch}/hist", f"{scratch}/raw", dates=days,
+                          root=resolved_root(spark, str(tmp_path)))
+    assert {*status.values()} == {"LOADED"}
+    wh = Warehouse(f"{scratch}/wh")
+    rows, reasons = ingest_folder(spark, str(tmp_path), days, spark.createDataFrame([], REGISTRY), spark.createDataFrame([], OVERRIDES), wh)
+    assert [r[3] for r in rows] == ["LOADED", "LOADED"] and not reasons
+    for path in (f"{scratch}/hist", wh.hist("TYRES")):
+        assert sorted(int(r.SIZE) for r in read_snapshot(spark, path).collect()) == [7, 12345]
+
+
+def test_types_to_date_need_no_file_twice(spark, scratch, tmp_path):
+    days = [dt.date(2025, 4, 1), dt.date(2025, 4, 2), dt.date(2025, 4, 3)]
+    for day, row in zip(days, ("7|2025-04-01|x", "1.25|2025-04-02|", "12345||007")):
+        deliver(tmp_path, day, "Tyres", f"SIZE|MADE|NOTE\n{row}\n")
+    _, lines = read_text_landing(spark, str(tmp_path))
+    for day in days:  # each delivery is read when it comes
+        store_type_states(lines.where(F.col("FILE_PATH").contains(f"{day:%Y%m%d}")), scratch)
+    found = {(r.CALC_DT.day, r.COLUMN_NAME): (r.DELIVERED_TYPE, r.TYPE_TO_DATE) for r in types_to_date(read_snapshot(spark, scratch)).collect()}
+    assert [found[d, "SIZE"] for d in (1, 2, 3)] == [
+        ("decimal(1,0)", "decimal(1,0)"), ("decimal(3,2)", "decimal(3,2)"), ("decimal(5,0)", "decimal(7,2)")]
+    assert found[3, "MADE"] == ("string", "date") and found[3, "NOTE"] == ("string", "string")
+    at_once = {r.COLUMN_NAME: r.DATA_TYPE for r in infer_types(lines, ["BASE_NAME"]).collect()}
+    assert at_once == {column: kind for (day, column), (_, kind) in found.items() if day == 3}
+
+
+def test_files_listed_again_load_once(spark, scratch, tmp_path):
+    days = [dt.date(2025, 4, 1), dt.date(2025, 4, 2)]
+    deliver(tmp_path, days[1], "Tyres", "ID|SIZE\nb|8\n")
+    deliver(tmp_path, days[0], "Tyres", "ID|SIZE\na|7\n")
+    files, lines = read_text_landing(spark, str(tmp_path))
+    wh, listing = Warehouse(f"{scratch}/wh", {"TYRES": "string"}), f"{scratch}/arrivals"
+    lines = lines.withColumn("FILE_PATH", F.regexp_replace("FILE_PATH", "^.*(?=/2025_04/)", "/data/landing"))
+    files = files.withColumn("FILE_PATH", F.regexp_replace("FILE_PATH", "^.*(?=/2025_04/)", "/data/landing"))
+    empty = spark.createDataFrame([], REGISTRY), spark.createDataFrame([], OVERRIDES)
+
+    def arrive(rows):
+        rows.coalesce(1).write.mode("append").parquet(listing)
+        stream = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1).parquet(listing)
+        status = read_snapshot(spark, ingest_stream(stream, lines, *empty, wh, scratch))
+        stored = {r[0] for r in spark.read.parquet(wh.raw("TYRES", days[1])).select(F.input_file_name()).collect()}
+        return {(r.CALC_DT, r.STATUS, r.HIST_ROWS) for r in status.collect()}, stored
+
+    later = files.where(F.col("FILE_PATH").contains("20250402"))
+    first, stored = arrive(later.union(later))
+    assert first == {(days[1], "LOADED", 1)}
+    # After a restart, the first file is listed again beside a late one for the day before.
+    second, kept = arrive(files)
+    assert second == {(days[0], "LOADED", 1), (days[1], "LOADED", 1)} and kept == stored
+    changed = later.withColumn("MODIFIED_TS", F.col("MODIFIED_TS") + F.expr("INTERVAL 1 HOUR"))
+    assert arrive(changed)[1] != stored
