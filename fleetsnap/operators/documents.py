@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,33 @@ def attach_children(parent: DataFrame, nested: DataFrame, on, name: str,
 def section_keys(doc: Column, section: str) -> Column:
     """Field names of one object section of a variant document."""
     return F.json_object_keys(F.to_json(F.variant_get(doc, f"$.{section}", "variant")))
+
+
+def layout(docs: DataFrame, doc: str, sections: list[str], by: list[str]) -> DataFrame:
+    """Per group ``by`` and field of the object sections of a variant document: DOC_COUNT and the TYPE of all its values.
+
+    A field that is always NULL has the type VOID; documents without a section count nowhere.
+    """
+    parts = F.explode(F.array(*[F.struct(F.lit(s).alias("SECTION"), F.variant_get(doc, f"$.{s}", "variant").alias("_PART"))
+                                for s in sections])).alias("_x")
+    fields = (docs.select(*by, parts).select(*by, "_x.SECTION", "_x._PART")
+              .lateralJoin(docs.sparkSession.tvf.variant_explode(F.col("_PART").outer())))
+    return (fields.groupBy(*by, "SECTION", F.col("key").alias("FIELD"))
+            .agg(F.count("*").alias("DOC_COUNT"), F.schema_of_variant_agg("value").alias("TYPE")))
+
+
+def layout_changes(layouts: DataFrame, date_col: str = "CALC_DT") -> DataFrame:
+    """Add CHANGE: whether a field is NEW, GONE, RETYPED or (NULL) as on the date before. Digits of numbers may vary.
+
+    On the first date nothing is new. A field that is gone is listed once.
+    """
+    order = Window.orderBy(date_col)  # one row per date
+    dates = F.broadcast(layouts.select(date_col).distinct().select(
+        date_col, F.lag(date_col).over(order).alias("_BEFORE"), F.lead(date_col).over(order).alias("_AFTER")))
+    placed = layouts.join(dates, date_col)
+    old = placed.where("_AFTER IS NOT NULL").select(F.col("_AFTER").alias(date_col), "SECTION", "FIELD", F.col("TYPE").alias("_OLD"))
+    kind = lambda c: F.regexp_replace(c, r"\(\d+,\s*\d+\)", "")
+    change = (F.when(F.col("TYPE").isNull(), "GONE").when(F.col("_BEFORE").isNull(), None).when(F.col("_OLD").isNull(), "NEW")
+              .when(kind("TYPE") != kind("_OLD"), "RETYPED"))
+    return (placed.drop("_AFTER").join(old, [date_col, "SECTION", "FIELD"], "full_outer")
+            .select(*layouts.columns, change.alias("CHANGE")))

@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsnap.operators.documents import attach_children, nest, pack, pack_without_nulls
+from fleetsnap.operators.documents import attach_children, layout, layout_changes, nest, pack, pack_without_nulls
 from fleetsnap.operators.joins import (effective_join, exact_integer, left_join_hot_right,
                                       window_holds)
 from fleetsnap.operators.sinks import replace_partitions
@@ -215,6 +215,13 @@ def document_keys(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("SECTION", "KEY").agg(F.count(F.lit(1)).alias("DOC_COUNT")))
 
 
+def document_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of the combined documents of each date with their types, and what changed since the date before."""
+    assets, clients, leases, _, lookup = load_lease_inputs(spark, folder)
+    docs = joined_documents(assets, clients, leases, lookup).select("CALC_DT", F.to_variant_object("ASSET_JSON").alias("ASSET_JSON"))
+    return layout_changes(layout(docs, "ASSET_JSON", ["ASSET_DATA", "CLIENT_DATA", "LEASE_DATA"], ["CALC_DT"]))
+
+
 def invoice_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice elements per combined document, for every snapshot date."""
     assets, clients, leases, invoices, lookup = load_lease_inputs(spark, folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetsnap.functions.names import folder_date
 from fleetsnap.operators.hierarchy import top_parents
 from fleetsnap.operators.joins import effective_join, exact_integer, window_holds
+from fleetsnap.plans.movements import ASSET, compared, snapshot_dates
 from fleetsnap.sources.tables import as_date, read_table
 
 def _zero():
@@ -58,50 +59,12 @@ def lender_portfolio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Assets added, removed or changed between consecutive snapshot dates.
-
-    Two snapshots of a key are equal when their sets of distinct rows are
-    equal: same size on both sides and as many rows in common (a null-safe
-    join on every column). Nothing per key is collected into memory.
-    """
-    a = read_table(spark, folder, "fleet_assets")
-    key = ["ASSETNUMBER", "CLIENTNUMBER"]
-    other = [c for c in a.columns if c not in key and c != "CALC_DT"]
-    dates = a.select("CALC_DT").distinct()
-    dates = dates.withColumn("PREV_DT", F.lag("CALC_DT").over(Window.orderBy("CALC_DT")))
-    dates = F.broadcast(dates)
-    rows = a.select("CALC_DT", *key, *other).distinct()
-    sizes = rows.groupBy("CALC_DT", *key).agg(F.count(F.lit(1)).alias("_n"))
-    cur = sizes.join(dates, "CALC_DT")
-    prev = sizes.select(F.col("CALC_DT").alias("PREV_DT"), *key, F.col("_n").alias("_pn"))
-    nxt = dates.select(F.col("PREV_DT").alias("_P"), F.col("CALC_DT").alias("_C")).where("_P IS NOT NULL")
-    prev = prev.join(nxt, prev["PREV_DT"] == nxt["_P"]).select(F.col("_C").alias("CALC_DT"), "PREV_DT", *key, "_pn")
-    r1 = rows.alias("r1")
-    r0 = rows.join(nxt, rows["CALC_DT"] == nxt["_P"]).select(F.col("_C").alias("CALC_DT"), *key, *other).alias("r0")
-    cond = F.col("r1.CALC_DT") == F.col("r0.CALC_DT")
-    for c in key + other:
-        cond = cond & F.col(f"r1.{c}").eqNullSafe(F.col(f"r0.{c}"))
-    common = r1.join(r0, cond).groupBy(F.col("r1.CALC_DT").alias("CALC_DT"),
-                                       *[F.col(f"r1.{k}").alias(k) for k in key]).agg(
-        F.count(F.lit(1)).alias("_common"))
-    c, p = cur.where("PREV_DT IS NOT NULL").alias("c"), prev.alias("p")
-    cond = (F.col("c.CALC_DT") == F.col("p.CALC_DT"))
-    for k in key:
-        cond = cond & F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}"))
-    both = c.join(p, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"c.{k}"), F.col(f"p.{k}")).alias(k) for k in ["CALC_DT", "PREV_DT"]],
-        # Keys compare null-safely: a NULL part is a value of its own.
-        *[F.when(F.col("c._n").isNotNull(), F.col(f"c.{k}")).otherwise(F.col(f"p.{k}")).alias(k) for k in key],
-        F.col("c._n").alias("_n"), F.col("p._pn").alias("_pn"))
-    m = common.alias("m")
-    cond = F.col("b.CALC_DT") == F.col("m.CALC_DT")
-    for k in key:
-        cond = cond & F.col(f"b.{k}").eqNullSafe(F.col(f"m.{k}"))
-    both = both.alias("b").join(m, cond, "left").select("b.*", "m._common")
-    change = (F.when(F.col("_pn").isNull(), "ADDED").when(F.col("_n").isNull(), "REMOVED")
-              .when((F.col("_n") != F.col("_pn")) | (F.coalesce(F.col("_common"), F.lit(0)) != F.col("_n")),
-                    "CHANGED"))
-    return both.select("CALC_DT", "PREV_DT", *key, change.alias("CHANGE")).where("CHANGE IS NOT NULL")
+    """Assets added, removed or changed between consecutive snapshot dates, as sets of distinct rows."""
+    assets = read_table(spark, folder, "fleet_assets")
+    dates = F.broadcast(snapshot_dates(assets))  # one row per date
+    keys = compared(assets.join(dates.select("CALC_DT", "NEXT_DT"), "CALC_DT"), ASSET).where("NOT same")
+    change = F.when(~F.col("before"), "ADDED").when(~F.col("now"), "REMOVED").otherwise("CHANGED").alias("CHANGE")
+    return keys.join(dates.where("PREV_DT IS NOT NULL"), "CALC_DT").select("CALC_DT", "PREV_DT", *ASSET, change)
 
 
 def status_intervals(spark: SparkSession, folder: str) -> DataFrame:
