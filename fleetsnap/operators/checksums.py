@@ -1,7 +1,8 @@
 """Comparing two stored copies of a table without reading the parts that agree.
 
-Each copy keeps its rows by date and key bucket, with one checksum for each bucket
-beside them. Checksums don't depend on the order of rows or columns. Only buckets
+Each copy keeps its rows by key bucket, all dates of a key together, so that rows
+which stay the same from date to date take little room. Beside them is one checksum
+for each date and bucket. Checksums don't depend on the order of rows or columns. Only buckets
 whose checksums differ are read again, and compared row by row.
 """
 
@@ -22,8 +23,9 @@ BUCKET = "_BUCKET"
 def write_checked(rows: DataFrame, path: str, keys: list[str], buckets: int = BUCKETS, date_col: str = "CALC_DT") -> None:
     """Write a new copy to ``path`` with its checksums. Copies to compare need the same keys and buckets."""
     placed = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    (placed.repartitionByRange(date_col, BUCKET, *keys).sortWithinPartitions(date_col, BUCKET)
-     .write.partitionBy(date_col).parquet(f"{path}/rows"))
+    values = [c for c in rows.columns if c not in (date_col, *keys)]
+    order = [BUCKET, *keys, *values, date_col]
+    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{path}/rows")
     save_schema(rows.sparkSession, f"{path}/rows", placed.schema)
     written = read_snapshot(rows.sparkSession, f"{path}/rows")
     sums = [F.sum(p.cast("decimal(20,0)")).alias(f"SUM{i}") for i, p in enumerate(row_prints(sorted(rows.columns)))]
@@ -53,5 +55,6 @@ def differing_rows(spark: SparkSession, left: str, right: str, date_col: str = "
 
     rows = read(left, 0).unionByName(read(right, 1))
     values = [c for c in rows.columns if c not in ("_left", "_right")]
-    return (rows.groupBy(*values).agg(F.sum("_left").alias("LEFT_ROWS"), F.sum("_right").alias("RIGHT_ROWS"))
+    # Equal rows of all dates move together, which compresses well.
+    return (rows.repartition(*[c for c in values if c != date_col]).groupBy(*values).agg(F.sum("_left").alias("LEFT_ROWS"), F.sum("_right").alias("RIGHT_ROWS"))
             .where("LEFT_ROWS <> RIGHT_ROWS"))

@@ -30,3 +30,12 @@ def test_a_copy_without_rows(spark, scratch):
     write_checked(rows, f"{scratch}/a", ["K"])
     write_checked(rows.limit(0), f"{scratch}/b", ["K"])
     assert [r.RIGHT_ROWS for r in differing_rows(spark, f"{scratch}/a", f"{scratch}/b").collect()] == [0]
+
+
+def test_all_dates_of_a_key_are_stored_together(spark, scratch):
+    rows = spark.range(400).select(F.date_add(F.lit(D(1)), (F.col("id") % 20).cast("int")).alias("CALC_DT"),
+                                   F.concat(F.lit("k"), (F.col("id") / 20).cast("int")).alias("K"), F.lit(1).alias("V"))
+    write_checked(rows, f"{scratch}/a", ["K"])
+    files = spark.read.parquet(f"{scratch}/a/rows").groupBy("K").agg(F.count_distinct("_metadata.file_path").alias("n"), F.count("*").alias("rows"))
+    # A key at the border of two files stands in both.
+    assert files.count() == 20 and files.where("rows <> 20 OR n > 2").count() == 0
