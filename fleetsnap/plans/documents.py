@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsnap.operators.documents import attach_children, layout, layout_changes, nest, pack, pack_without_nulls
@@ -30,14 +30,18 @@ def _dates(df: DataFrame, dates) -> DataFrame:
     return df.where(F.col("CALC_DT").isin([as_date(d) for d in dates]))
 
 
-def enrich_assets(assets: DataFrame, clients: DataFrame, leases: DataFrame) -> DataFrame:
-    """Assets left-joined to clients and leases of the same date, exact text keys."""
+def enrich_assets(assets: DataFrame, clients: DataFrame, leases: DataFrame, attach=lambda leased: leased) -> DataFrame:
+    """Assets left-joined to clients and leases of the same date, exact text keys.
+
+    ``attach`` may add columns to the leased assets before their clients are joined.
+    """
     a, c, l = assets.alias("A"), clients.alias("C"), leases.alias("L")
-    j = a.join(c, (F.col("A.CALC_DT") == F.col("C.CALC_DT"))
-               & (F.col("A.CLIENTNUMBER") == F.col("C.CLIENTID")), "left")
-    return j.join(l, (F.col("L.CALC_DT") == F.col("A.CALC_DT"))
-                  & (F.col("L.ASSETNUMBER") == F.col("A.ASSETNUMBER"))
-                  & (F.col("L.CLIENTNUMBER") == F.col("A.CLIENTNUMBER")), "left")
+    # Clients last: their wide rows repeat for every asset and needn't be moved again.
+    j = a.join(l, (F.col("L.CALC_DT") == F.col("A.CALC_DT"))
+               & (F.col("L.ASSETNUMBER") == F.col("A.ASSETNUMBER"))
+               & (F.col("L.CLIENTNUMBER") == F.col("A.CLIENTNUMBER")), "left")
+    return attach(j).join(c, (F.col("A.CALC_DT") == F.col("C.CALC_DT"))
+                          & (F.col("A.CLIENTNUMBER") == F.col("C.CLIENTID")), "left")
 
 
 def asset_client_lease(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +105,22 @@ def asset_invoice_arrays(spark: SparkSession, folder: str) -> DataFrame:
     return j.select(assets["CALC_DT"], "ASSETNUMBER", "CLIENTNUMBER", "INVOICES")
 
 
+def funded_assets(assets: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Assets with the lender id (``_FLEETCO_ID``) of each window that holds on their date."""
+    lk = lookup.select("FLEETCO_ID_INPUT", "START_DT", "END_DT", "FLEETCO_ID")
+    a = assets.alias("A")
+    a = a.join(lk, (F.col("A.LENDERCODE") == lk["FLEETCO_ID_INPUT"])
+               & window_holds(F.col("A.CALC_DT"), lk["START_DT"], lk["END_DT"]), "inner")
+    return a.select("A.*", lk["FLEETCO_ID"].cast("decimal(38,0)").alias("_FLEETCO_ID"))
+
+
+def sections(assets: DataFrame, clients: DataFrame, leases: DataFrame) -> Column:
+    """The document of a row of ``enrich_assets``: all columns of the three tables."""
+    return F.struct(pack(assets, alias="A").alias("ASSET_DATA"),
+                    pack(clients, alias="C").alias("CLIENT_DATA"),
+                    pack(leases, alias="L").alias("LEASE_DATA"))
+
+
 def joined_documents(assets: DataFrame, clients: DataFrame, leases: DataFrame,
                      lookup: DataFrame) -> DataFrame:
     """The combine joins before de-duplication, one row per match.
@@ -108,43 +128,36 @@ def joined_documents(assets: DataFrame, clients: DataFrame, leases: DataFrame,
     The selective inner lookup join (broadcast, proven small) runs first, then
     the left joins on (date, client) and (date, asset, client).
     Columns: CALC_DT, ASSET_ID, FLEETCO_ID, ASSET_JSON (struct of the three
-    sections, NULLs kept), plus numeric keys for attaching invoices.
+    sections, NULLs kept).
     """
-    lk = lookup.select("FLEETCO_ID_INPUT", "START_DT", "END_DT", "FLEETCO_ID")
-    a = assets.alias("A")
-    a = a.join(lk, (F.col("A.LENDERCODE") == lk["FLEETCO_ID_INPUT"])
-               & window_holds(F.col("A.CALC_DT"), lk["START_DT"], lk["END_DT"]), "inner")
-    a = a.select("A.*", lk["FLEETCO_ID"].alias("_FLEETCO_ID"))
-    j = enrich_assets(a, clients, leases)
-    doc = F.struct(pack(assets, alias="A").alias("ASSET_DATA"),
-                   pack(clients, alias="C").alias("CLIENT_DATA"),
-                   pack(leases, alias="L").alias("LEASE_DATA"))
+    j = enrich_assets(funded_assets(assets, lookup), clients, leases)
     return j.select(F.col("A.CALC_DT").alias("CALC_DT"), F.col("A.ASSETNUMBER").alias("ASSET_ID"),
-                    F.col("A._FLEETCO_ID").cast("decimal(38,0)").alias("FLEETCO_ID"),
-                    doc.alias("ASSET_JSON"))
+                    F.col("A._FLEETCO_ID").alias("FLEETCO_ID"),
+                    sections(assets, clients, leases).alias("ASSET_JSON"))
 
 
 def combine_documents(assets: DataFrame, clients: DataFrame, leases: DataFrame,
                       invoices: DataFrame, lookup: DataFrame, run_ts) -> DataFrame:
     """Combined asset documents for every date present in the inputs (struct form).
 
-    Identical documents collapse to one before the invoice arrays are attached
-    (the array depends only on the asset's keys, which the document holds).
+    A document holds the whole rows it is made of, so identical documents come
+    only from repeated rows. These collapse before the joins, while they are narrow
+    and on the keys they are joined by, and no whole document has to be moved.
     ``RECV_JSON`` holds all invoice columns per line, sorted, empty when none.
     """
-    docs = joined_documents(assets, clients, leases, lookup).distinct()
-    docs = docs.withColumns({
-        "_AK": exact_integer(F.col("ASSET_JSON.ASSET_DATA.ASSETNUMBER")),
-        "_CK": exact_integer(F.col("ASSET_JSON.ASSET_DATA.CLIENTNUMBER"))})
+    key = ["CALC_DT", "ASSETNUMBER", "CLIENTNUMBER"]
+    once = lambda rows, *keys: rows.repartition(*keys).distinct()
     fields = invoices.columns
     arrays = invoice_arrays(invoices, fields, "RECV_JSON")
     element = invoices.select(F.struct(*fields).alias("s")).schema["s"].dataType.simpleString()
-    on = ((docs["CALC_DT"] == arrays["_D"]) & (docs["_AK"] == arrays["_AK"])
-          & (docs["_CK"] == arrays["_CK"]))
-    j = attach_children(docs, arrays, on, "RECV_JSON", element)
-    return j.select(docs["CALC_DT"], "ASSET_ID", "FLEETCO_ID", F.lit(False).alias("INELIGIBLE_IND"),
-                    "ASSET_JSON", "RECV_JSON", as_timestamp(run_ts).alias("LOAD_TIMESTAMP"),
-                    F.lit(MAPPING_ID).alias("MAPPING_ID"))
+    on = ((F.col("A.CALC_DT") == arrays["_D"]) & (exact_integer(F.col("A.ASSETNUMBER")) == arrays["_AK"])
+          & (exact_integer(F.col("A.CLIENTNUMBER")) == arrays["_CK"]))
+    j = enrich_assets(once(funded_assets(assets, lookup), *key), once(clients, "CALC_DT", "CLIENTID"), once(leases, *key),
+                      lambda leased: attach_children(leased, arrays, on, "RECV_JSON", element))
+    return j.select(F.col("A.CALC_DT").alias("CALC_DT"), F.col("A.ASSETNUMBER").alias("ASSET_ID"),
+                    F.col("A._FLEETCO_ID").alias("FLEETCO_ID"), F.lit(False).alias("INELIGIBLE_IND"),
+                    sections(assets, clients, leases).alias("ASSET_JSON"), "RECV_JSON",
+                    as_timestamp(run_ts).alias("LOAD_TIMESTAMP"), F.lit(MAPPING_ID).alias("MAPPING_ID"))
 
 
 def as_variant_documents(df: DataFrame) -> DataFrame:
@@ -167,7 +180,7 @@ def combine_into(spark: SparkSession, folder: str, target: str, calc_dt, run_ts)
     docs = as_variant_documents(combine_documents(assets, clients, leases, invoices, lookup, run_ts))
     obs = Observation("combined_rows")
     docs = docs.observe(obs, F.count(F.lit(1)).alias("rows"))
-    replace_partitions(docs, target, clear_dates=[calc_dt])
+    replace_partitions(docs, target, clear_dates=[calc_dt], gather=False)
     return int(obs.get.get("rows", 0))
 
 

@@ -30,6 +30,12 @@ def test_combine_prunes_dates_and_broadcasts_the_lookup(spark, data_root):
     assert_distributed(text)
 
 
+def test_combine_groups_rows_before_they_are_documents(spark, data_root):
+    inputs = documents.load_lease_inputs(spark, f"{data_root}/sf0.001", [documents.COMBINE_DATE])
+    keys = [l for l in plan(documents.combine_documents(*inputs, documents.COMBINE_RUN_TS)).splitlines() if l.startswith("Keys")]
+    assert keys and not any("ASSET_JSON" in l for l in keys)
+
+
 @pytest.mark.parametrize("job", [documents.effective_lender, documents.mixed_key_invoices, history.vehicle_not_in,
                                  reports.lender_portfolio, reports.snapshot_changes, reports.status_intervals,
                                  reports.lender_windows],
