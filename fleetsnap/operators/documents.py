@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetsnap.session import materialize
+
 
 def pack(df: DataFrame, columns: list[str] | None = None, alias: str | None = None) -> Column:
     """A struct of the given columns (default: all), keeping NULL fields.
@@ -50,17 +52,28 @@ def section_keys(doc: Column, section: str) -> Column:
     return F.json_object_keys(F.to_json(F.variant_get(doc, f"$.{section}", "variant")))
 
 
-def layout(docs: DataFrame, doc: str, sections: list[str], by: list[str]) -> DataFrame:
+def layout(docs: DataFrame, doc: str, sections: list[str], by: list[str], fields: list[tuple[str, str]] | None = None) -> DataFrame:
     """Per group ``by`` and field of the object sections of a variant document: DOC_COUNT and the TYPE of all its values.
 
     A field that is always NULL has the type VOID; documents without a section count nowhere.
+    ``fields`` names every (section, field) that may occur; without it they are looked up first.
+    Each document is one row of the aggregate, however many fields it has.
     """
-    parts = F.explode(F.array(*[F.struct(F.lit(s).alias("SECTION"), F.variant_get(doc, f"$.{s}", "variant").alias("_PART"))
-                                for s in sections])).alias("_x")
-    fields = (docs.select(*by, parts).select(*by, "_x.SECTION", "_x._PART")
-              .lateralJoin(docs.sparkSession.tvf.variant_explode(F.col("_PART").outer())))
-    return (fields.groupBy(*by, "SECTION", F.col("key").alias("FIELD"))
-            .agg(F.count("*").alias("DOC_COUNT"), F.schema_of_variant_agg("value").alias("TYPE")))
+    if fields is None:
+        parts = F.explode(F.array(*[F.struct(F.lit(s).alias("SECTION"), F.variant_get(doc, f"$.{s}", "variant").alias("_PART"))
+                                    for s in sections])).alias("_x")
+        found = (docs.select(parts).select("_x.SECTION", "_x._PART")
+                 .lateralJoin(docs.sparkSession.tvf.variant_explode(F.col("_PART").outer())))
+        fields = [tuple(r) for r in found.where("key IS NOT NULL").select("SECTION", "key").distinct().collect()]
+
+    def told(section: str, field: str) -> Column:
+        quote = '"' if "'" in field else "'"
+        value = F.variant_get(doc, f"$.{section}[{quote}{field}{quote}]", "variant")
+        return F.struct(F.lit(section).alias("SECTION"), F.lit(field).alias("FIELD"), F.count(value).alias("DOC_COUNT"),
+                        F.schema_of_variant_agg(value).alias("TYPE"))
+
+    each = F.array(*[told(*f) for f in sorted(fields)]).cast("array<struct<SECTION:string,FIELD:string,DOC_COUNT:bigint,TYPE:string>>")
+    return docs.groupBy(*by).agg(each.alias("_fields")).select(*by, F.inline("_fields")).where("DOC_COUNT > 0")
 
 
 def layout_changes(layouts: DataFrame, date_col: str = "CALC_DT") -> DataFrame:
@@ -68,6 +81,7 @@ def layout_changes(layouts: DataFrame, date_col: str = "CALC_DT") -> DataFrame:
 
     On the first date nothing is new. A field that is gone is listed once.
     """
+    layouts = materialize(layouts)  # few rows, read three times
     order = Window.orderBy(date_col)  # one row per date
     dates = F.broadcast(layouts.select(date_col).distinct().select(
         date_col, F.lag(date_col).over(order).alias("_BEFORE"), F.lead(date_col).over(order).alias("_AFTER")))

@@ -231,8 +231,10 @@ def document_keys(spark: SparkSession, folder: str) -> DataFrame:
 def document_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the combined documents of each date with their types, and what changed since the date before."""
     assets, clients, leases, _, lookup = load_lease_inputs(spark, folder)
-    docs = joined_documents(assets, clients, leases, lookup).select("CALC_DT", F.to_variant_object("ASSET_JSON").alias("ASSET_JSON"))
-    return layout_changes(layout(docs, "ASSET_JSON", ["ASSET_DATA", "CLIENT_DATA", "LEASE_DATA"], ["CALC_DT"]))
+    docs = joined_documents(assets, clients, leases, lookup)
+    fields = [(section.name, field) for section in docs.schema["ASSET_JSON"].dataType for field in section.dataType.names]
+    docs = docs.select("CALC_DT", F.to_variant_object("ASSET_JSON").alias("ASSET_JSON"))
+    return layout_changes(layout(docs, "ASSET_JSON", ["ASSET_DATA", "CLIENT_DATA", "LEASE_DATA"], ["CALC_DT"], fields))
 
 
 def invoice_counts(spark: SparkSession, folder: str) -> DataFrame:

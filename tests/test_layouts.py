@@ -12,3 +12,10 @@ def test_fields_that_come_go_or_change(spark):
     found = {(r.CALC_DT.day, r.FIELD): (r.DOC_COUNT, r.CHANGE) for r in layout_changes(layout(table, "DOC", ["A"], ["CALC_DT"])).collect()}
     assert found == {(1, "x"): (2, None), (1, "y"): (1, None), (1, "z"): (1, None), (2, "x"): (1, "RETYPED"),
                      (2, "y"): (1, "RETYPED"), (2, "w"): (1, "NEW"), (2, "z"): (None, "GONE")}
+
+
+def test_documents_are_aggregated_whole(spark):
+    docs = spark.createDataFrame([(1, '{"A": {"it\'s": 1, "x.y": "a"}}'), (1, '{"A": {"x.y": 2}}'), (2, '{"A": {}}')], "d int, j string")
+    found = layout(docs.select("d", F.parse_json("j").alias("DOC")), "DOC", ["A"], ["d"])
+    assert "variant_explode" not in found._jdf.queryExecution().toString()  # not one row for each field
+    assert {(r.d, r.FIELD, r.DOC_COUNT, r.TYPE) for r in found.collect()} == {(1, "it's", 1, "BIGINT"), (1, "x.y", 2, "VARIANT")}
