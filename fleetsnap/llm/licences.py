@@ -4,17 +4,19 @@ A text is read as one run of words, so a notice may be wrapped over lines, stand
 in comments or amid a long line. Around each word pair that marks a notice, the
 passage must share enough word pairs with a known notice of the family, and a
 classifier must take it for that family. The classifier is a logistic regression
-over hashed words, word pairs and triples, fitted on known notices, parts of them,
-and ordinary passages. The score a family must reach is calibrated on ordinary
-passages that aren't used for fitting.
+over the words, word pairs and triples of known notices, fitted on these notices,
+parts of them, and every ordinary passage of the texts but those on which the
+score that a family must reach is calibrated.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,8 +113,10 @@ NAMES = {
     "Unlicense": ["the unlicense", "identifier unlicense"],
 }
 FAMILIES = ["none", *NOTICES]
-FEATURES = 1 << 13
-ORDINARY_ROWS = 4000
+#: What all ordinary passages together weigh at most in fitting; each notice counts 12.
+ORDINARY_WEIGHT = 2000
+#: Steps between 0 and 1 in which scores are counted to calibrate.
+SCORE_STEPS = 10_000
 SHARED = 0.6
 #: Words of a block; a notice and what stands between its words must fit into one.
 BLOCK = 64
@@ -135,11 +139,26 @@ def grams(tokens: Column, size: int) -> Column:
     return runs
 
 
-def with_features(passages: DataFrame) -> DataFrame:
-    """Add hashed ``features`` to rows with a ``paragraph``."""
-    terms = passages.withColumn("terms", let(words(F.col("paragraph")), lambda tokens: F.concat(
-        tokens, grams(tokens, 2), grams(tokens, 3))))
-    return HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(terms).drop("terms")
+def known_terms(size: int) -> list[str]:
+    """The runs of ``size`` words in the known notices and ordinary sentences."""
+    found = set()
+    for text in [*ORDINARY, *(text for texts in NOTICES.values() for text in texts)]:
+        tokens = re.findall(r"[^\W_]+", text.lower())
+        found.update(" ".join(tokens[i:i + size]) for i in range(len(tokens) - size + 1))
+    return sorted(found)
+
+
+def with_features(passages: DataFrame, tokens: Column) -> DataFrame:
+    """Add ``features``: how often the passage of these words holds each word, word pair and triple of the known texts."""
+    singles, pairs, triples = (known_terms(size) for size in (1, 2, 3))
+    joined = lambda a, b: F.concat(a, F.lit(" "), b)  # NULL next to a word that isn't known
+    def longer(runs: Column, known: Column, size: int, terms: list[str]) -> Column:
+        count = F.greatest(F.size(known) - size + 1, F.lit(0))
+        return F.transform(F.zip_with(F.slice(runs, 1, count), F.slice(known, size, count), joined), lambda t: F.when(t.isin(terms), t))
+    terms = let(F.transform(tokens, lambda t: F.when(t.isin(singles), t)), lambda known: let(
+        longer(known, known, 2, pairs), lambda twos: F.array_compact(F.concat(known, twos, longer(twos, known, 3, triples)))))
+    counted = CountVectorizerModel.from_vocabulary([*singles, *pairs, *triples], inputCol="terms", outputCol="features")
+    return counted.transform(passages.withColumn("terms", terms)).drop("terms")
 
 
 def blocks_of(text: Column) -> Column:
@@ -231,7 +250,7 @@ def family_score(family: Column) -> Column:
 
 
 def fit_licences(ordinary: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier and the score from which a family counts, given ordinary passages.
+    """The classifier and the score from which a family counts, given the ``words`` of ordinary passages.
 
     Notices are also learnt in parts and amid ordinary words, as texts quote them.
     Half of the ordinary passages only calibrate: the score lies above what
@@ -244,16 +263,37 @@ def fit_licences(ordinary: DataFrame) -> tuple[LogisticRegressionModel, float]:
     notices = notices.select("label", F.when(F.col("copy") < 4, F.col("paragraph")).when(
         F.col("copy") < 8, F.concat_ws(" ", around, "paragraph")).otherwise(F.concat_ws(" ", "paragraph", around)).alias("paragraph"))
     plain = spark.createDataFrame([(0, t) for t in ORDINARY], "label int, paragraph string")
-    ordinary = stored(with_features(ordinary.select(F.lit(0).alias("label"), "paragraph")), "ordinary-paragraphs")
-    fitted = F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0
-    samples = stored(with_features(notices.unionByName(plain)), "known-notices").unionByName(ordinary.where(fitted))
-    model = LogisticRegression(regParam=1e-4, maxIter=25, family="multinomial").fit(samples.coalesce(4))
-    reached = (model.transform(ordinary.where(~fitted)).where("prediction > 0")
-               .select(F.array_max(F.transform(F.sequence(F.lit(1), F.lit(len(FAMILIES) - 1)), family_score)).alias("score")))
-    others = max(ordinary.where(~fitted).count(), 1)
-    # Scores of ordinary paragraphs taken for a notice; one in a thousand may stay above.
-    above = [r["score"] for r in reached.orderBy(F.desc("score")).limit(others // 1000 + 1).collect()]
-    return model, min(max(0.5, above[-1] if len(above) > others // 1000 else 0.0), 0.9)
+    half = (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("fitted")
+    ordinary = stored(with_features(ordinary.select("words", half), F.col("words")).select("fitted", "features"), "ordinary-passages")
+    sizes = ordinary.agg(F.count_if("fitted").alias("fitted"), F.count_if(~F.col("fitted")).alias("others")).first()
+    weight = min(1.0, ORDINARY_WEIGHT / max(sizes["fitted"], 1))
+    known = with_features(notices.unionByName(plain), words(F.col("paragraph"))).select("label", F.lit(1.0).alias("weight"), "features")
+    samples = stored(known.coalesce(1), "known-notices").unionByName(
+        ordinary.where("fitted").select(F.lit(0).alias("label"), F.lit(weight).alias("weight"), "features"))
+    model = LogisticRegression(regParam=1e-4, maxIter=25, family="multinomial", weightCol="weight").fit(samples)
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.lit(len(FAMILIES) - 1)), family_score))
+    reached = (model.transform(ordinary.where("NOT fitted")).where("prediction > 0")
+               .groupBy(F.ceil(best * SCORE_STEPS).alias("step")).count())
+    # Scores of ordinary passages taken for a notice; one in a thousand may stay above.
+    least, above = 0.0, 0
+    for step, count in sorted(reached.collect(), reverse=True):
+        above += count
+        if above > sizes["others"] // 1000:
+            least = step / SCORE_STEPS
+            break
+    return model, min(max(0.5, least), 0.9)
+
+
+def ordinary_passages(docs: DataFrame, text_col: str) -> DataFrame:
+    """The lower-case ``words`` of each passage without any word for a licence or mark of a notice."""
+    tokens = F.regexp_extract_all(F.lower(text_col), F.lit(f"{WORD}++"), 0)
+    passages = docs.select(F.explode(let(tokens, lambda t: F.transform(
+        F.filter(F.sequence(F.lit(1), F.greatest(F.size(t), F.lit(1)), F.lit(BLOCK)), lambda i: i <= F.size(t)),
+        lambda i: F.slice(t, i, BLOCK)))).alias("words"))
+    text = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    marks = sorted({mark for mark, *_ in marked_notices()})
+    told = ["licens", "licenc", "copyright", "spdx", "creative commons", " cc by", *(f" {mark} " for mark in marks)]
+    return passages.where(~let(text, lambda joined: reduce(or_, map(joined.contains, told))))
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,16 +305,11 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     belong to the notice. ``shared`` is the share of a known notice's word pairs
     found there, at least 0.6 for the best notice of the family. NULL and empty
     texts have no notices; repeated rows each report theirs. Other columns are
-    ignored. Ordinary passages for fitting are taken from the texts themselves, a
-    few thousand of those without any word for a licence or mark of a notice.
+    ignored. Ordinary passages for fitting are taken from the texts themselves: all
+    those without any word for a licence or mark of a notice.
     """
-    rows = max(docs.count(), 1)
-    some = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < F.lit(min(1.0, ORDINARY_ROWS / 8 / rows) * 1_000_000))
-    ordinary = some.select(F.explode(blocks_of(F.col(text_col))).alias("paragraph")).where(
-        ~F.col("paragraph").rlike(r"(?i)licen[sc]|copyright|spdx|creative commons|\bCC BY")
-        & ~F.col("paragraph").rlike(marked([mark for mark, *_ in marked_notices()])))
-    model, least = fit_licences(ordinary)
-    return (model.transform(with_features(likely_notices(docs, id_col, text_col)))
+    model, least = fit_licences(ordinary_passages(docs, text_col))
+    return (model.transform(with_features(likely_notices(docs, id_col, text_col), words(F.col("paragraph"))))
             .withColumn("score", family_score(F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")).cast("int") - 1))
             .where(F.col("score") >= least)
             .select("doc_id", "number", "family", "score", "shared", "paragraph"))

@@ -7,8 +7,9 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
+from fleetsnap.llm import licences
 from fleetsnap.llm.boosted_trees import fit
-from fleetsnap.llm.licences import NOTICES, licence_notices
+from fleetsnap.llm.licences import NOTICES, fit_licences, licence_notices
 from fleetsnap.llm.mixing import mix
 from fleetsnap.llm.projected_neighbours import nearest_vectors
 from fleetsnap.llm.pseudonyms import permuted, pseudonymise
@@ -140,6 +141,14 @@ def test_licences(spark):
     assert {(r.doc_id, r.number, r.family) for r in licence_notices(docs).collect()} == {(0, 1, "Apache"), (1, 0, "MIT")}
 
 
+def test_every_ordinary_passage_is_learnt_from(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(licences, "fit_licences", lambda ordinary: seen.append(ordinary.count()) or fit_licences(ordinary.limit(100)))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.format_string("the river %d rose in spring", "id").alias("text"))
+    assert licence_notices(docs).count() == 0
+    assert seen == [3000]
+
+
 def test_licence_notices_wrapped_over_lines(spark):
     bsd = ("Copyright (c) 2020, The Authors\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
            "modification, are permitted provided that the following conditions\nare met:\n")
